@@ -161,3 +161,20 @@ def running_total(df: DataFrame, key: list[str], order: str, value: str, name: s
     )
     cum = per.select(*key, order, F.sum("__s").over(w).alias(name))
     return _join_null_safe(df, cum, [*key, order])
+
+
+def top_distinct_values(
+    df: DataFrame, group: list[str], value: str, k: int, name: str = "drnk"
+) -> DataFrame:
+    """Rows whose ``value`` is among the ``k`` highest distinct values of their group.
+
+    Adds the dense rank as ``name``; ties are all kept and NULL values are dropped.  The
+    dense rank is computed over distinct (group, value) pairs - a map-side aggregate -
+    and the few winning pairs are joined back to the rows, so a hot group never lands
+    in a single window task.
+    """
+    rows = df.filter(F.col(value).isNotNull())
+    pairs = rows.select(*group, value).distinct()
+    w = Window.partitionBy(*group).orderBy(F.col(value).desc())
+    best = pairs.withColumn(name, F.dense_rank().over(w).cast("int")).filter(F.col(name) <= k)
+    return _join_null_safe(rows, best, [*group, value])

@@ -18,6 +18,7 @@ from lakemill.operators.windows import (
     neighbours,
     rank_within,
     running_total,
+    top_distinct_values,
 )
 from lakemill.sources.tables import read_table
 
@@ -50,12 +51,8 @@ def txn_top_per_category(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     The dense rank is computed on distinct (category, amount) pairs, aggregated
     map-side; the few winning amounts are then joined back to the rows.
     """
-    t = card_txns(spark, data_dir).filter(F.col("amt").isNotNull())
-    amounts = t.select("cat", "amt").distinct()
-    w = Window.partitionBy("cat").orderBy(F.col("amt").desc())
-    best = amounts.withColumn("drnk", F.dense_rank().over(w)).filter(F.col("drnk") <= top)
-    out = _join_null_safe(t.select("cat", "txnid", "custid", "amt"), best, ["cat", "amt"])
-    return out.select("cat", "txnid", "custid", "amt", F.col("drnk").cast("int"))
+    t = card_txns(spark, data_dir).select("cat", "txnid", "custid", "amt")
+    return top_distinct_values(t, ["cat"], "amt", top).select("cat", "txnid", "custid", "amt", "drnk")
 
 
 def txn_nth_highest(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:

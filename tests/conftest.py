@@ -68,8 +68,10 @@ def _close(a, b):
     return a == b
 
 
-def duck(data_dir: str):
+def duck(data_dir: str, setup=None):
     con = duckdb.connect()
+    if setup is not None:
+        setup(con)
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
@@ -80,9 +82,14 @@ def rows_of(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same_rows(df, sql: str, data_dir: str, check_names: bool = True):
-    """The Spark DataFrame and the DuckDB query hold the same multiset of rows."""
-    con = duck(data_dir)
+def assert_same_rows(df, sql: str, data_dir: str, check_names: bool = True, setup=None, drop=()):
+    """The Spark DataFrame and the DuckDB query hold the same multiset of rows.
+
+    ``drop`` names Spark columns with run-time values (load times) left out of the check.
+    """
+    if drop:
+        df = df.drop(*drop)
+    con = duck(data_dir, setup)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     expected = [tuple(_norm(v) for v in r) for r in cur.fetchall()]
@@ -93,4 +100,5 @@ def assert_same_rows(df, sql: str, data_dir: str, check_names: bool = True):
     got_s = sorted(got, key=_key)
     exp_s = sorted(expected, key=_key)
     for g, e in zip(got_s, exp_s):
-        assert len(g) == len(e) and all(_close(a, b) for a, b in zip(g, e)), (g, e)
+        bad = [(i, a, b) for i, (a, b) in enumerate(zip(g, e)) if not _close(a, b)]
+        assert len(g) == len(e) and not bad, (bad, g, e)
