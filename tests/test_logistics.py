@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import number_words
-from conftest import SMALL, assert_same_rows
+from helpers import SMALL, assert_same_rows
 from lakemill.functions.text import words_to_number
 from lakemill.plans import logistics as lg
 

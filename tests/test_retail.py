@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import MEDIUM, SMALL, assert_same_rows
+from helpers import MEDIUM, SMALL, assert_same_rows
 from lakemill.plans import retail as r
 
 CASES = [

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SMALL, _key, assert_same_rows, duck, rows_of
+from helpers import SMALL, _key, assert_same_rows, duck, rows_of
 from lakemill.operators.changes import apply_changes, visible
 from lakemill.plans import roster as ro
 

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import SMALL, assert_same_rows
+from helpers import SMALL, assert_same_rows
 from lakemill.plans import employees as e
 from lakemill.plans import transactions as t
 
