@@ -272,6 +272,24 @@ def logistics_bonus_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return bonus_projection_from(silver_staff(spark, data_dir))
 
 
+def latitude_violation(c: str = "latitude") -> Column:
+    """The data-quality rule ``valid_latitude`` broken: latitude not strictly within +-90."""
+    return ~F.coalesce((F.col(c) > -90) & (F.col(c) < 90), F.lit(False))
+
+
+def geotag_expectations_from(geotag: DataFrame) -> DataFrame:
+    """The expectation report of a geotag table: rows checked and rows breaking the rule."""
+    return geotag.agg(
+        F.count(F.lit(1)).alias("rows_checked"),
+        F.count_if(latitude_violation()).alias("violations"),
+    ).select(F.lit("valid_latitude").alias("expectation"), "rows_checked", "violations")
+
+
+def logistics_geotag_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct silver geotag rows break ``valid_latitude`` (rows are kept, not dropped)."""
+    return geotag_expectations_from(silver_geotag(spark, data_dir))
+
+
 # ----------------------------------------------------------------------------- reports on silver
 
 def logistics_problem_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -702,5 +720,9 @@ SELECT staff_full_name, shipment_id, shipment_date,
        date_diff('day', lag(shipment_date) OVER w, shipment_date)::INT AS days_since_prev
 FROM p WINDOW w AS (PARTITION BY staff_full_name ORDER BY shipment_date, shipment_id)"""
 
+GEOTAG_EXPECTATIONS_SQL = f"""WITH {_GEOTAG}
+SELECT 'valid_latitude' AS expectation, count(*) AS rows_checked,
+       count(*) FILTER (WHERE NOT coalesce(latitude > -90 AND latitude < 90, false)) AS violations FROM geo"""
+
 MEDALLION_SQL = f"""WITH {_GOLD_CORE}
 SELECT shipment_id, masked_staff_name, role, origin_hub_city, shipment_cost, route_lane FROM core"""

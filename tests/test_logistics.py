@@ -18,6 +18,7 @@ PLAIN = [
     (lg.logistics_weight_per_vehicle, lg.WEIGHT_PER_VEHICLE_SQL),
     (lg.logistics_top_delays, lg.TOP_DELAYS_SQL),
     (lg.logistics_city_stats, lg.CITY_STATS_SQL),
+    (lg.logistics_geotag_expectations, lg.GEOTAG_EXPECTATIONS_SQL),
 ]
 
 WITH_WORDS = [
