@@ -21,15 +21,46 @@ NUMBER_WORDS = {
 _START, _UNIT, _TEEN, _TENS, _HUNDRED, _SCALE, _ZERO = range(7)
 
 
-def _word_map() -> Column:
-    pairs = []
-    for word, value in NUMBER_WORDS.items():
-        pairs += [F.lit(word), F.lit(value).cast("bigint")]
-    return F.create_map(*pairs)
+def _number_words_sql(column: str) -> str:
+    """The number-phrase reader as one SQL expression over ``column``.
 
-
-def words_to_number(c: Column) -> Column:
-    """Integer text or an English number phrase -> bigint, else NULL.
+    Tokens become values through a literal map; ``aggregate`` then walks them with a
+    state of (total, current group, last token kind, last scale, group has hundred,
+    well formed).  Built as text, it costs one parse instead of hundreds of Column calls.
+    """
+    words = ", ".join(f"'{w}', CAST({v} AS BIGINT)" for w, v in NUMBER_WORDS.items())
+    c = f"`{column}`"
+    allowed = f"""CASE WHEN v IS NULL THEN false
+        WHEN v = 0 THEN s.last = {_START}
+        WHEN v BETWEEN 1 AND 9 THEN s.last IN ({_START}, {_TENS}, {_HUNDRED}, {_SCALE})
+        WHEN v BETWEEN 10 AND 90 THEN s.last IN ({_START}, {_HUNDRED}, {_SCALE})
+        WHEN v = 100 THEN s.last IN ({_UNIT}, {_TEEN}, {_TENS}) AND NOT s.hund
+        WHEN v >= 1000 THEN s.last IN ({_UNIT}, {_TEEN}, {_TENS}, {_HUNDRED}) AND v < s.cap
+        ELSE false END"""
+    ok = f"(s.ok AND {allowed})"
+    kind = f"""CASE WHEN v = 0 THEN {_ZERO} WHEN v BETWEEN 1 AND 9 THEN {_UNIT}
+        WHEN v BETWEEN 10 AND 19 THEN {_TEEN} WHEN v BETWEEN 20 AND 90 THEN {_TENS}
+        WHEN v = 100 THEN {_HUNDRED} ELSE {_SCALE} END"""
+    step = f"""(s, v) -> named_struct(
+        'total', CASE WHEN {ok} AND v >= 1000 THEN s.total + s.cur * v ELSE s.total END,
+        'cur', CASE WHEN NOT {ok} THEN CAST(0 AS BIGINT) WHEN v = 100 THEN s.cur * 100
+                    WHEN v >= 1000 THEN CAST(0 AS BIGINT) ELSE s.cur + v END,
+        'last', {kind},
+        'cap', CASE WHEN {ok} AND v >= 1000 THEN v ELSE s.cap END,
+        'hund', CASE WHEN v >= 1000 THEN false WHEN v = 100 THEN true ELSE s.hund END,
+        'ok', {ok})"""
+    init = (f"named_struct('total', CAST(0 AS BIGINT), 'cur', CAST(0 AS BIGINT), 'last', {_START}, "
+            f"'cap', CAST(1000000000000 AS BIGINT), 'hund', false, 'ok', true)")
+    tokens = f"filter(split(lower({c}), '[ \\\\-]+'), t -> t <> '' AND t <> 'and')"
+    values = f"transform({tokens}, t -> try_element_at(map({words}), t))"
+    as_words = (f"aggregate({values}, {init}, {step}, "
+                f"s -> CASE WHEN s.ok AND s.last <> {_START} THEN s.total + s.cur END)")
+    as_digits = f"CASE WHEN trim({c}) RLIKE '^-?[0-9]+$' THEN try_cast(trim({c}) AS BIGINT) END"
+    return f"CASE WHEN {c} IS NOT NULL THEN coalesce({as_digits}, {as_words}) END"
+
+
+def words_to_number(column: str) -> Column:
+    """Integer text or an English number phrase in column ``column`` -> bigint, else NULL.
 
     Trimmed text of an optional minus sign and digits is read as that integer.
     Otherwise the text is lower-cased and split on spaces and hyphens, ``and`` is
@@ -37,66 +68,7 @@ def words_to_number(c: Column) -> Column:
     of (units | teens | tens [units]) [hundred ...] followed by strictly descending
     scale words.  ``twenty thousand two hundred and one`` gives 20201.
     """
-    trimmed = F.trim(c)
-    as_digits = F.when(trimmed.rlike(r"^-?[0-9]+$"), trimmed.try_cast("bigint"))
-
-    words = _word_map()
-    tokens = F.filter(F.split(F.lower(c), r"[ \-]+"), lambda t: (t != "") & (t != "and"))
-    init = F.struct(
-        F.lit(0).cast("bigint").alias("total"),
-        F.lit(0).cast("bigint").alias("cur"),
-        F.lit(_START).alias("last"),
-        F.lit(10**12).cast("bigint").alias("cap"),
-        F.lit(False).alias("hund"),
-        F.lit(True).alias("ok"),
-    )
-
-    def step(s: Column, tok: Column) -> Column:
-        v = F.try_element_at(words, tok)
-        last = s["last"]
-        after_group_start = last.isin(_START, _HUNDRED, _SCALE)
-        is_unit = (v >= 1) & (v <= 9)
-        is_teen = (v >= 10) & (v <= 19)
-        is_tens = (v >= 20) & (v <= 90)
-        is_zero = v == 0
-        is_hundred = v == 100
-        is_scale = v >= 1000
-        allowed = (
-            F.when(v.isNull(), False)
-            .when(is_zero, last == _START)
-            .when(is_unit, last.isin(_START, _TENS, _HUNDRED, _SCALE))
-            .when(is_teen | is_tens, after_group_start)
-            .when(is_hundred, last.isin(_UNIT, _TEEN, _TENS) & ~s["hund"])
-            .when(is_scale, last.isin(_UNIT, _TEEN, _TENS, _HUNDRED) & (v < s["cap"]))
-            .otherwise(False)
-        )
-        ok = s["ok"] & allowed
-        # Arithmetic is only carried on while the phrase is still well formed.
-        cur = (
-            F.when(~ok, F.lit(0).cast("bigint"))
-            .when(is_hundred, s["cur"] * 100)
-            .when(is_scale, F.lit(0).cast("bigint"))
-            .otherwise(s["cur"] + v)
-        )
-        total = F.when(ok & is_scale, s["total"] + s["cur"] * v).otherwise(s["total"])
-        kind = (
-            F.when(is_zero, _ZERO).when(is_unit, _UNIT).when(is_teen, _TEEN)
-            .when(is_tens, _TENS).when(is_hundred, _HUNDRED).otherwise(_SCALE)
-        )
-        return F.struct(
-            total.alias("total"),
-            cur.alias("cur"),
-            kind.alias("last"),
-            F.when(ok & is_scale, v).otherwise(s["cap"]).alias("cap"),
-            F.when(is_scale, False).when(is_hundred, True).otherwise(s["hund"]).alias("hund"),
-            ok.alias("ok"),
-        )
-
-    def finish(s: Column) -> Column:
-        return F.when(s["ok"] & (s["last"] != _START), s["total"] + s["cur"])
-
-    as_words = F.aggregate(tokens, init, step, finish)
-    return F.when(c.isNotNull(), F.coalesce(as_digits, as_words))
+    return F.expr(_number_words_sql(column))
 
 
 def mask_name(c: Column) -> Column:

@@ -142,8 +142,8 @@ def standardize_staff(cleansed: DataFrame, load_ts: Column | None = None) -> Dat
     """Numeric id and age (digits or number words), lower role, capitalised hub, full name."""
     hub = F.initcap(F.col("hub_location"))
     return cleansed.select(
-        words_to_number(F.col("shipment_id")).alias("shipment_id"),
-        words_to_number(F.col("age")).try_cast("int").alias("age"),
+        words_to_number("shipment_id").alias("shipment_id"),
+        words_to_number("age").try_cast("int").alias("age"),
         F.lower("role").alias("role"),
         hub.alias("hub_location"),
         "vehicle_type",
@@ -230,7 +230,7 @@ def logistics_words_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("raw_text").isNotNull())
         .distinct()
     )
-    return texts.withColumn("value", words_to_number(F.col("raw_text")))
+    return texts.withColumn("value", words_to_number("raw_text"))
 
 
 def logistics_silver_staff(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -55,6 +55,16 @@ def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark's ``describe()`` of the main measures: count, mean, stddev, min, max as text."""
+    frames = []
+    for t, c in MEASURES:
+        d = read_table(spark, data_dir, t).select(c).describe()
+        frames.append(d.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                               "summary", F.col(c).alias("value")))
+    return _union(frames)
+
+
 def staff_null_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw staff rows each NULL-dropping policy keeps (empty text is not NULL)."""
     staff = read_table(spark, data_dir, "staff_feed2")

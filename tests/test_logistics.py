@@ -66,7 +66,7 @@ def test_words_to_number_cases(spark):
         "five hundred hundred": None, "ninety nine billion": 99_000_000_000,
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
-    got = {r["t"]: r["v"] for r in df.select("t", words_to_number(F.col("t")).alias("v")).collect()}
+    got = {r["t"]: r["v"] for r in df.select("t", words_to_number("t").alias("v")).collect()}
     for text, want in cases.items():
         assert got[text] == want == number_words.parse(text), text
     assert got[None] is None
