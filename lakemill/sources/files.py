@@ -70,3 +70,29 @@ def save_table(
         .saveAsTable(name)
     )
     return spark.table(name)
+
+
+def read_csv_positional(spark: SparkSession, path, names: list[str], **options) -> DataFrame:
+    """A headerless CSV read as text and renamed by position (``_c0``... -> ``names``)."""
+    return spark.read.options(**{k: str(v) for k, v in options.items()}).csv(path).toDF(*names)
+
+
+def read_csv_permissive(spark: SparkSession, path, schema: str, corrupt_column: str = "error_rec", **options):
+    """A typed CSV read that keeps bad rows: their fields go NULL and the raw line lands in
+    ``corrupt_column`` (which is added to the declared schema).
+
+    Spark decides corruption per selected column, so the result is cached before it is
+    split into good and bad rows; see ``lakemill.sources.landed`` for a per-line verdict.
+    """
+    full = f"{schema}, {corrupt_column} string"
+    df = read_file(spark, "csv", path, schema=full, mode="PERMISSIVE",
+                   columnNameOfCorruptRecord=corrupt_column, **options)
+    return df.persist()
+
+
+def read_json_lenient(spark: SparkSession, path, schema=None, date_format: str | None = None, **options):
+    """Whole-file (multi-line) JSON with unquoted field names and single quotes allowed."""
+    opts = {"multiLine": True, "allowUnquotedFieldNames": True, "allowSingleQuotes": True, **options}
+    if date_format:
+        opts["dateFormat"] = date_format
+    return read_file(spark, "json", path, schema=schema, **opts)

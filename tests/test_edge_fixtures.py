@@ -135,3 +135,12 @@ def test_incremental_history(spark):
     current = snapshot(ch, "id", ["name"], "v", "change_id")
     assert current.count() == 6
     assert current.filter("id = 6").first()["name"] == "n6b"
+
+
+def test_cluster_settings_scale():
+    from lakemill.config import cluster_settings
+
+    big = cluster_settings(100 * 2**40, executors=1000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = cluster_settings(10 * 2**20, executors=2)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
