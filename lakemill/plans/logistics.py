@@ -29,7 +29,8 @@ from lakemill.sources.files import save_table, write_parquet
 from lakemill.sources.tables import read_table
 
 STAFF_COLUMNS = ["shipment_id", "first_name", "last_name", "age", "role", "hub_location", "vehicle_type"]
-TEST_AS_OF = _dt.date(2025, 1, 1)
+# Reporting date that shipment ages are measured to; pass ``as_of`` to move it.
+REPORT_DATE = _dt.date(2025, 1, 1)
 
 
 # ----------------------------------------------------------------------------- bronze
@@ -210,7 +211,7 @@ def silver_geotag(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize_geotag(read_table(spark, data_dir, "cities"))
 
 
-def silver_shipments(spark: SparkSession, data_dir: str, as_of: _dt.date = TEST_AS_OF) -> DataFrame:
+def silver_shipments(spark: SparkSession, data_dir: str, as_of: _dt.date = REPORT_DATE) -> DataFrame:
     return standardize_shipments(read_table(spark, data_dir, "shipments"), as_of)
 
 
@@ -244,7 +245,7 @@ def logistics_silver_geotag(spark: SparkSession, data_dir: str, out_root: str |
 
 
 def logistics_silver_shipments(
-    spark: SparkSession, data_dir: str, as_of: _dt.date = TEST_AS_OF, out_root: str | None = None
+    spark: SparkSession, data_dir: str, as_of: _dt.date = REPORT_DATE, out_root: str | None = None
 ) -> DataFrame:
     """Write and return the silver shipments table."""
     return write_parquet(
@@ -510,7 +511,7 @@ def logistics_medallion(
     catalog: str = "spark_catalog",
     schema: str = "logistics",
     location_root: str | None = None,
-    as_of: _dt.date = TEST_AS_OF,
+    as_of: _dt.date = REPORT_DATE,
 ) -> DataFrame:
     """Raw feeds -> bronze -> silver -> gold as catalog tables; returns the gold core.
 

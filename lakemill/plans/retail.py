@@ -168,9 +168,9 @@ def retail_master(spark: SparkSession, data_dir: str, out_path: str | None = Non
         F.month("invoice_date").alias("month"),
         F.dayofweek("invoice_date").alias("day_of_week"),
     ).agg(
-        F.sum(F.coalesce(F.col("price"), F.lit(0)) * F.coalesce(F.col("quantity"), F.lit(0))).alias(
-            "total_revenue"
-        )
+        F.sum(
+            F.coalesce(F.col("price"), F.lit(0).cast("decimal(10,2)")) * F.coalesce(F.col("quantity"), F.lit(0))
+        ).alias("total_revenue")
     )
     master.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)

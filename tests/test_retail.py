@@ -36,3 +36,7 @@ def test_contract_types(spark):
         "rank": "int", "customer_id": "string", "revenue": "decimal(31,2)",
         "tot_price": "decimal(20,2)", "tot_quantity": "bigint",
     }
+
+
+def test_master_revenue_type(spark):
+    assert dict(r.retail_master(spark, SMALL).dtypes)["total_revenue"] == "decimal(31,2)"
