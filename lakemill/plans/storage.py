@@ -81,7 +81,7 @@ def partitioned_write_prune(
 
 
 def compact_files(
-    spark: SparkSession, data_dir: str, target_bytes: int = 1_000_000, small_files: int = 64,
+    spark: SparkSession, data_dir: str, target_bytes: int = 1 << 30, small_files: int = 64,
     out_root: str | None = None,
 ) -> DataFrame:
     """Land transactions as many small files, then compact them into files near the target.
