@@ -144,3 +144,10 @@ def test_cluster_settings_scale():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = cluster_settings(10 * 2**20, executors=2)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_command_line_lists_jobs():
+    from lakemill.__main__ import jobs
+
+    found = jobs()
+    assert {"retail_top_customers", "logistics_medallion", "api_payload_flatten"} <= set(found)
