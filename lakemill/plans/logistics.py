@@ -17,6 +17,7 @@ to the planner's size-checked broadcast.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from lakemill.config import run_dir
 from lakemill.functions.dates import parse_short_or_iso
 from lakemill.functions.text import is_plain_digits, mask_name, rupee_text, words_to_number
 from lakemill.operators.windows import neighbours, top_distinct_values
-from lakemill.sources.files import save_table, write_parquet
+from lakemill.sources.files import ensure_schema, save_table, write_parquet
 from lakemill.sources.tables import read_table
 
 STAFF_COLUMNS = ["shipment_id", "first_name", "last_name", "age", "role", "hub_location", "vehicle_type"]
@@ -515,25 +516,33 @@ def logistics_medallion(
 ) -> DataFrame:
     """Raw feeds -> bronze -> silver -> gold as catalog tables; returns the gold core.
 
-    Every layer reads the previous layer's stored table, as a scheduled flow would.
-    Tables are created or replaced, so a rerun gives the same rows, never copies.
+    Every layer reads the previous layer's stored tables, as a scheduled flow would.
+    The tables of one layer do not depend on each other, so they are written by
+    concurrent Spark jobs.  Tables are created or replaced, so a rerun gives the same
+    rows, never copies.
     """
     root = location_root or run_dir(spark, "medallion")
+    ensure_schema(spark, schema, root, catalog)
 
-    def save(df: DataFrame, name: str) -> DataFrame:
-        return save_table(df, name, schema, root, catalog)
+    def layer(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            futures = {n: pool.submit(save_table, df, n, schema, root, catalog) for n, df in frames.items()}
+            return {n: f.result() for n, f in futures.items()}
 
-    b_staff = save(bronze_staff(spark, data_dir), "bronze_staff")
-    b_ships = save(read_table(spark, data_dir, "shipments"), "bronze_shipments")
-    b_cities = save(read_table(spark, data_dir, "cities"), "bronze_cities")
-
-    s_staff = save(standardize_staff(cleanse_staff(b_staff)), "silver_staff")
-    s_geo = save(standardize_geotag(b_cities), "silver_geotag")
-    s_ships = save(standardize_shipments(b_ships, as_of), "silver_shipments")
-
-    core = save(gold_core_from(geo_lookup_from(s_staff, s_geo), s_ships), "gold_core")
-    save(top_drivers_from(core), "gold_top_drivers")
-    save(cost_cube_from(core), "gold_cost_cube")
+    bronze = layer({
+        "bronze_staff": bronze_staff(spark, data_dir),
+        "bronze_shipments": read_table(spark, data_dir, "shipments"),
+        "bronze_cities": read_table(spark, data_dir, "cities"),
+    })
+    silver = layer({
+        "silver_staff": standardize_staff(cleanse_staff(bronze["bronze_staff"])),
+        "silver_geotag": standardize_geotag(bronze["bronze_cities"]),
+        "silver_shipments": standardize_shipments(bronze["bronze_shipments"], as_of),
+    })
+    core = layer({"gold_core": gold_core_from(
+        geo_lookup_from(silver["silver_staff"], silver["silver_geotag"]), silver["silver_shipments"]
+    )})["gold_core"]
+    layer({"gold_top_drivers": top_drivers_from(core), "gold_cost_cube": cost_cube_from(core)})
     return core.select("shipment_id", "masked_staff_name", "role", "origin_hub_city", "shipment_cost", "route_lane")
 
 

@@ -50,6 +50,11 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def ensure_schema(spark: SparkSession, schema: str, location_root: str, catalog: str = "spark_catalog") -> None:
+    """Create ``catalog.schema`` under ``location_root`` unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog}.{schema} LOCATION '{location_root}/{schema}.db'")
+
+
 def save_table(
     df: DataFrame, table: str, schema: str, location_root: str, catalog: str = "spark_catalog"
 ) -> DataFrame:
@@ -59,9 +64,7 @@ def save_table(
     ``<location_root>/<schema>.db/<table>``, so a rerun replaces it instead of appending.
     """
     spark = df.sparkSession
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {catalog}.{schema} LOCATION '{location_root}/{schema}.db'"
-    )
+    ensure_schema(spark, schema, location_root, catalog)
     name = f"{catalog}.{schema}.{table}"
     (
         df.write.mode("overwrite")
