@@ -37,7 +37,8 @@ def _join_null_safe(big: DataFrame, small: DataFrame, cols: list[str]) -> DataFr
 
 
 def rank_within(
-    df: DataFrame, group: list[str], value: str, tiebreak: list[str], descending: bool = True
+    df: DataFrame, group: list[str], value: str, tiebreak: list, descending: bool = True,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add ``rn``, ``rnk`` and ``drnk`` of ``value`` within ``group`` (NULL value last).
 
@@ -45,10 +46,20 @@ def rank_within(
     values, ``rn`` the position when ties are broken by ``tiebreak``.  The only window
     over a whole group runs on the (group, value) count table; the row-level window is
     partitioned by (group, value), so a hot group is spread over its values.
+
+    ``block`` splits a hot (group, value) pair further: a coarse, order-preserving
+    form of the tie-break that never decreases along it (e.g. ``floor(id / 2**20)``).
+    Rows are then numbered inside (group, value, block) and each block is offset by the
+    rows of earlier blocks.
     """
     v = F.col(value)
     vorder = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    blk = block if block is not None else F.lit(0)
+    rows = df.withColumn("__blk", blk)
+    per_block = rows.groupBy(*group, value, "__blk").agg(F.count(F.lit(1)).alias("__nb"))
+    bw = Window.partitionBy(*group, value).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.withColumn("__before", F.coalesce(F.sum("__nb").over(bw), F.lit(0)))
+    counts = per_block.groupBy(*group, value).agg(F.sum("__nb").alias("__n"))
     g = Window.partitionBy(*group).orderBy(vorder)
     ranked = counts.select(
         *group, value,
@@ -56,14 +67,15 @@ def rank_within(
         (F.sum("__n").over(g.rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("__n") + 1).alias("rnk"),
     )
-    within = Window.partitionBy(*group, value).orderBy(*tiebreak)
-    rows = df.withColumn("__pos", F.row_number().over(within))
-    out = _join_null_safe(rows, ranked, [*group, value])
+    offsets = _join_null_safe(per_block.select(*group, value, "__blk", "__before"), ranked, [*group, value])
+    within = Window.partitionBy(*group, value, "__blk").orderBy(*tiebreak)
+    numbered = rows.withColumn("__pos", F.row_number().over(within))
+    out = _join_null_safe(numbered, offsets, [*group, value, "__blk"])
     return out.withColumns({
-        "rn": (F.col("rnk") + F.col("__pos") - 1).cast("int"),
+        "rn": (F.col("rnk") + F.col("__before") + F.col("__pos") - 1).cast("int"),
         "rnk": F.col("rnk").cast("int"),
         "drnk": F.col("drnk").cast("int"),
-    }).drop("__pos")
+    }).drop("__pos", "__blk", "__before")
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -92,19 +104,22 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
 
 
 def neighbours(
-    df: DataFrame, key: list[str], bucket: str, tiebreak: list[str], value: str
+    df: DataFrame, key: list[str], bucket: str | list[str], tiebreak: list[str], value: str
 ) -> DataFrame:
     """Add prev/next values one and two rows away and the first value within ``key``.
 
-    Rows are ordered by ``bucket`` (NULL first) then ``tiebreak``.  Adds ``prev1``,
-    ``prev2``, ``next1``, ``next2`` (NULL when absent) and ``first``.
+    Rows are ordered by the ``bucket`` column(s) (each ascending, NULL first), then
+    ``tiebreak``.  Adds ``prev1``, ``prev2``, ``next1``, ``next2`` (NULL when absent)
+    and ``first``.
 
-    Work is partitioned by (key, bucket) - e.g. (customer, day) - so a hot key is spread
-    over its buckets.  Each bucket's first two and last two values and its size go into
-    a summary with one row per (key, bucket); a window over that small summary supplies
-    the values that sit across bucket boundaries.
+    Work is partitioned by (key, bucket) - e.g. (customer, day), or (customer, day, id
+    block) when single days can be hot - so a hot key is spread over its buckets.  Each
+    bucket's first two and last two values and its size go into a summary with one row
+    per (key, bucket); a window over that small summary supplies the values that sit
+    across bucket boundaries.
     """
-    kb = [*key, bucket]
+    buckets = [bucket] if isinstance(bucket, str) else list(bucket)
+    kb = [*key, *buckets]
     w = Window.partitionBy(*kb).orderBy(*tiebreak)
     v = F.col(value)
     rows = df.select(
@@ -125,7 +140,7 @@ def neighbours(
         F.max(F.when(rn == cnt, v)).alias("__e1"),
         F.max(F.when(rn == cnt - 1, v)).alias("__e2"),
     )
-    bw = Window.partitionBy(*key).orderBy(F.col(bucket).asc_nulls_first())
+    bw = Window.partitionBy(*key).orderBy(*[F.col(b).asc_nulls_first() for b in buckets])
     lag_cnt = F.lag("__bcnt", 1).over(bw)
     lead_cnt = F.lead("__bcnt", 1).over(bw)
     across = summary.select(

@@ -32,10 +32,19 @@ def with_txn_date(df: DataFrame) -> DataFrame:
     return df.withColumn("txn_date", parse_mdy_dash(F.col("txndt")))
 
 
+# Transactions per id block: hot (customer, day) or (category, amount) pairs are split
+# into blocks of consecutive ids, which keeps every window partition bounded.
+ID_BLOCK = 1 << 20
+
+
+def id_block(column: str = "txnid"):
+    return F.floor(F.col(column) / ID_BLOCK)
+
+
 def txn_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's row number, rank and dense rank by amount within its category."""
     t = card_txns(spark, data_dir).select("txnid", "cat", "amt")
-    ranked = rank_within(t, ["cat"], "amt", tiebreak=["txnid"], descending=True)
+    ranked = rank_within(t, ["cat"], "amt", tiebreak=["txnid"], descending=True, block=id_block())
     return ranked.select("txnid", "cat", "amt", "rn", "rnk", "drnk")
 
 
@@ -71,8 +80,10 @@ def txn_spend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Order within a customer is ``txn_date`` (NULL first) then ``txnid``; the values two
     rows away default to 0.
     """
-    t = with_txn_date(card_txns(spark, data_dir)).select("custid", "txnid", "txn_date", "amt")
-    nb = neighbours(t, ["custid"], "txn_date", ["txnid"], "amt")
+    t = with_txn_date(card_txns(spark, data_dir)).select(
+        "custid", "txnid", "txn_date", "amt", id_block().alias("id_block")
+    )
+    nb = neighbours(t, ["custid"], ["txn_date", "id_block"], ["txnid"], "amt")
     return nb.select(
         "custid", "txnid", "txn_date", "amt",
         F.col("prev1").alias("prev_amt"),

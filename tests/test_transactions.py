@@ -35,3 +35,27 @@ def _odd():
 @pytest.mark.parametrize("fn,sql", CASES[:6], ids=[c[0].__name__ for c in CASES[:6]])
 def test_matches_sql_on_odd_rows(spark, fn, sql):
     assert_same_rows(fn(spark, _odd()), sql, _odd())
+
+
+def test_rank_with_small_id_blocks(spark):
+    from pyspark.sql import functions as F
+
+    from lakemill.operators.windows import rank_within
+
+    txns = t.card_txns(spark, SMALL).select("txnid", "cat", "amt")
+    ranked = rank_within(txns, ["cat"], "amt", ["txnid"], block=F.floor(F.col("txnid") / 7))
+    assert_same_rows(ranked.select("txnid", "cat", "amt", "rn", "rnk", "drnk"), t.RANK_IN_CATEGORY_SQL, SMALL)
+
+
+def test_neighbours_with_small_id_blocks(spark):
+    from pyspark.sql import functions as F
+
+    from lakemill.operators.windows import neighbours
+
+    txns = t.with_txn_date(t.card_txns(spark, SMALL)).select(
+        "custid", "txnid", "txn_date", "amt", F.floor(F.col("txnid") / 5).alias("blk"))
+    nb = neighbours(txns, ["custid"], ["txn_date", "blk"], ["txnid"], "amt")
+    out = nb.select("custid", "txnid", "txn_date", "amt", F.col("prev1").alias("prev_amt"),
+                    F.col("next1").alias("next_amt"), F.coalesce("prev2", F.lit(0.0).cast("float")).alias("p2"),
+                    F.coalesce("next2", F.lit(0.0).cast("float")).alias("n2"), F.col("first").alias("first_amt"))
+    assert_same_rows(out, t.SPEND_GAPS_SQL, SMALL, check_names=False)
