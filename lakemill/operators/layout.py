@@ -37,30 +37,42 @@ def compact(df: DataFrame, out_path: str, target_bytes: int) -> int:
     return n
 
 
+# Most distinct values a string column may have for its codes to come from a ranked,
+# broadcast lookup; beyond it codes come from the leading bytes of the text.
+RANKED_CODES_LIMIT = 1_000_000
+
+
 def order_code(df: DataFrame, column: str, bits: int = 16) -> tuple[DataFrame, Column]:
     """An order-preserving integer code of ``column`` in ``[0, 2**bits)``.
 
     Numbers are scaled linearly between their minimum and maximum (two scalar
-    subqueries).  Other types are dense-ranked over their distinct values, a table
-    that is small for the low-cardinality columns worth clustering on.
+    subqueries).  Text with at most ``RANKED_CODES_LIMIT`` distinct values is ranked
+    over those values and the small ranked table is broadcast; more varied text is
+    coded from its first six bytes, which keeps the order without any lookup.
     """
     top = (1 << bits) - 1
     c = F.col(column)
-    if isinstance(df.schema[column].dataType, NumericType):
-        lo = df.select(F.min(c).cast("double")).scalar()
-        hi = df.select(F.max(c).cast("double")).scalar()
+
+    def scaled(code: Column, frame: DataFrame) -> Column:
+        lo = frame.select(F.min(code).cast("double")).scalar()
+        hi = frame.select(F.max(code).cast("double")).scalar()
         span = F.greatest(hi - lo, F.lit(1e-300))
-        code = F.coalesce(F.floor((c.cast("double") - lo) / span * top).cast("long"), F.lit(0).cast("long"))
-        return df, code
+        return F.coalesce(F.floor((code.cast("double") - lo) / span * top).cast("long"), F.lit(0).cast("long"))
+
+    if isinstance(df.schema[column].dataType, NumericType):
+        return df, scaled(c, df)
     values = df.select(column).distinct()
+    if values.count() > RANKED_CODES_LIMIT:
+        leading = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
+        prefix = F.conv(leading, 16, 10).cast("long")
+        prefix = F.coalesce(prefix, F.lit(-1).cast("long"))
+        return df, scaled(prefix, df)
     ranked = values.select(
         F.col(column).alias(f"__v_{column}"),
         (F.dense_rank().over(Window.orderBy(F.col(column))) - 1).alias(f"__c_{column}"),
     )
-    joined = df.join(ranked, c.eqNullSafe(F.col(f"__v_{column}")), "left").drop(f"__v_{column}")
-    n = ranked.select(F.max(f"__c_{column}")).scalar()
-    scaled = F.floor(F.col(f"__c_{column}") * top / F.greatest(n, F.lit(1))).cast("long")
-    return joined, F.coalesce(scaled, F.lit(0).cast("long"))
+    joined = df.join(F.broadcast(ranked), c.eqNullSafe(F.col(f"__v_{column}")), "left").drop(f"__v_{column}")
+    return joined, scaled(F.col(f"__c_{column}"), ranked)
 
 
 def interleave(codes: list[Column], bits: int = 16) -> Column:
