@@ -11,8 +11,6 @@ it combines map-side, needs no window over a whole key, and is deterministic.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,12 +63,6 @@ def visible(state: DataFrame, key: str, payload: list[str], op_col: str = "op")
     return state.filter(F.col(op_col) != "DELETE").select(key, *payload)
 
 
-def superseded_ranks(df: DataFrame, key: str, order_desc: list[str]) -> DataFrame:
-    """Rank every change within its key, newest first (``version_rank`` 1 is current)."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order_desc])
-    return df.withColumn("version_rank", F.row_number().over(w).cast("int"))
-
-
 def retention_split(
     changes: DataFrame, key: str, version_col: str, seq_col: str, ts_col: str, cutoff: Column,
     op_col: str = "op",
@@ -114,14 +106,6 @@ def restore_rows(old: DataFrame, new: DataFrame, key: str, payload: list[str]) -
     )
 
 
-@dataclass
-class MergeResult:
-    """Next table state of a merge, and (after it is written) its row counts."""
-
-    state: DataFrame
-    counts: dict = field(default_factory=dict)
-
-
 def merge(
     target: DataFrame, source: DataFrame, key: str, update_cols: list[str],
     delete_unmatched_target: bool = False,

@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 from lakemill.config import ensure_checkpoint_dir
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def _join_null_safe(big: DataFrame, small: DataFrame, cols: list[str]) -> DataFrame:
     """Equi-join on ``cols`` where NULL matches NULL; keeps ``big``'s key columns."""
     renamed = small.select(*[F.col(c).alias(f"__k_{c}") for c in cols],
