@@ -370,6 +370,38 @@ def logistics_reconcile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def logistics_peer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hub: distinct staff ids and how many unordered peer pairs they form.
+
+    The pair count is n*(n-1)/2 from one aggregate, so the busiest hub costs one row
+    instead of a quadratic list of pairs.
+    """
+    staff = silver_staff(spark, data_dir).filter(
+        F.col("hub_location").isNotNull() & F.col("shipment_id").isNotNull()
+    )
+    per_hub = staff.groupBy("hub_location").agg(F.count_distinct("shipment_id").alias("staff"))
+    return per_hub.withColumn("peer_pairs", (F.col("staff") * (F.col("staff") - 1) / 2).cast("bigint"))
+
+
+def logistics_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacity planning figures: drivers, pending shipments and possible assignments.
+
+    Drivers are distinct (id, name, hub) of silver staff with role ``driver``; pending
+    shipments are distinct ids of silver shipments with status ``PENDING``.  The number
+    of possible assignments is their product, computed without listing the pairs.
+    """
+    drivers = silver_staff(spark, data_dir).filter(
+        (F.col("role") == "driver") & F.col("shipment_id").isNotNull()
+    ).select("shipment_id", "staff_full_name", "hub_location").distinct()
+    pending = silver_shipments(spark, data_dir).filter(F.col("shipment_status") == "PENDING") \
+        .select("shipment_id").distinct()
+    d = drivers.select(F.count(F.lit(1))).scalar()
+    p = pending.select(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(
+        d.alias("drivers"), p.alias("pending_shipments"), (d * p).alias("candidate_pairs")
+    )
+
+
 def logistics_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost total, shipment count and mean weight per source city."""
     return silver_shipments(spark, data_dir).groupBy("source_city").agg(
@@ -734,5 +766,17 @@ GEOTAG_EXPECTATIONS_SQL = f"""WITH {_GEOTAG}
 SELECT 'valid_latitude' AS expectation, count(*) AS rows_checked,
        count(*) FILTER (WHERE NOT coalesce(latitude > -90 AND latitude < 90, false)) AS violations FROM geo"""
 
+PEER_COUNTS_SQL = f"""WITH {_SILVER_STAFF}
+SELECT hub_location, count(DISTINCT shipment_id) AS staff,
+       (count(DISTINCT shipment_id) * (count(DISTINCT shipment_id) - 1) / 2)::BIGINT AS peer_pairs
+FROM st WHERE hub_location IS NOT NULL AND shipment_id IS NOT NULL GROUP BY 1"""
+
+CANDIDATE_COUNTS_SQL = f"""WITH {_SILVER_STAFF}, {_SILVER_SHIPMENTS},
+d AS (SELECT DISTINCT shipment_id, staff_full_name, hub_location FROM st
+      WHERE role = 'driver' AND shipment_id IS NOT NULL),
+p AS (SELECT DISTINCT shipment_id FROM ss WHERE shipment_status = 'PENDING')
+SELECT (SELECT count(*) FROM d) AS drivers, (SELECT count(*) FROM p) AS pending_shipments,
+       (SELECT count(*) FROM d) * (SELECT count(*) FROM p) AS candidate_pairs"""
+
 MEDALLION_SQL = f"""WITH {_GOLD_CORE}
 SELECT shipment_id, masked_staff_name, role, origin_hub_city, shipment_cost, route_lane FROM core"""

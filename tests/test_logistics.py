@@ -34,6 +34,8 @@ WITH_WORDS = [
     (lg.logistics_cost_cube, lg.COST_CUBE_SQL),
     (lg.logistics_idle_days, lg.IDLE_DAYS_SQL),
     (lg.logistics_medallion, lg.MEDALLION_SQL),
+    (lg.logistics_peer_counts, lg.PEER_COUNTS_SQL),
+    (lg.logistics_candidate_counts, lg.CANDIDATE_COUNTS_SQL),
 ]
 
 
