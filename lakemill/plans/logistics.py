@@ -254,6 +254,62 @@ def logistics_silver_shipments(
     )
 
 
+def conform_staff(cleansed: DataFrame, load_ts: Column | None = None) -> DataFrame:
+    """Conformed staff: typed id and age, lower role, capitalised hub renamed to
+    ``origin_hub_city``, names renamed, one row per staff id.
+
+    Of several rows with one id the greatest (age, names, role, hub, vehicle, source)
+    survives, so the choice is deterministic; the aggregate combines map-side.
+    """
+    typed = cleansed.select(
+        F.col("shipment_id").try_cast("int").alias("shipment_id"),
+        F.col("first_name").alias("staff_first_name"),
+        F.col("last_name").alias("staff_last_name"),
+        F.lower("role").alias("role"),
+        F.initcap("hub_location").alias("origin_hub_city"),
+        F.col("age").try_cast("int").alias("age"),
+        "vehicle_type", "source",
+    )
+    rest = ["age", "staff_first_name", "staff_last_name", "role", "origin_hub_city", "vehicle_type", "source"]
+    one = typed.groupBy("shipment_id").agg(F.max(F.struct(*rest)).alias("__w")).select("shipment_id", "__w.*")
+    return one.select(
+        "shipment_id", "staff_first_name", "staff_last_name", "role", "origin_hub_city", "age",
+        "vehicle_type", "source",
+        (load_ts if load_ts is not None else F.current_timestamp()).alias("ingestion_timestamp"),
+    )
+
+
+def conform_shipments(shipments: DataFrame) -> DataFrame:
+    """Conformed shipments: upper vehicle type, parsed date, cost as decimal(10,2), weight as
+    double, domain and flag columns, one row per order (the latest shipment id, i.e. the
+    correction, wins)."""
+    typed = shipments.select(
+        "shipment_id", "order_id", "source_city", "destination_city", "shipment_status", "cargo_type",
+        F.upper("vehicle_type").alias("vehicle_type"), "payment_mode",
+        F.col("shipment_weight_kg").cast("double").alias("shipment_weight_kg"),
+        F.col("shipment_cost").try_cast("decimal(10,2)").alias("shipment_cost"),
+        parse_short_or_iso(F.col("shipment_date")).alias("shipment_date"),
+    )
+    rest = [c for c in typed.columns if c != "order_id"]
+    one = typed.groupBy("order_id").agg(F.max(F.struct(*rest)).alias("__w")).select("order_id", "__w.*")
+    return one.select(
+        "shipment_id", "order_id", *[c for c in rest if c != "shipment_id"],
+        F.lit("logistics").alias("domain"),
+        F.current_timestamp().alias("ingestion_timestamp"),
+        F.lit(False).alias("is_expedited"),
+    )
+
+
+def logistics_conform_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed staff conformed to the canonical staff layout, one row per staff id."""
+    return conform_staff(cleanse_staff(bronze_staff(spark, data_dir)))
+
+
+def logistics_conform_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw shipments conformed to the canonical shipment layout, one row per order."""
+    return conform_shipments(read_table(spark, data_dir, "shipments"))
+
+
 def bonus_projection_from(staff: DataFrame) -> DataFrame:
     """Bonus rate (0.15 drivers over 50, 0.05 drivers under 30, else 0.00) and masked name."""
     driver = F.col("role") == "driver"
@@ -766,6 +822,26 @@ GEOTAG_EXPECTATIONS_SQL = f"""WITH {_GEOTAG}
 SELECT 'valid_latitude' AS expectation, count(*) AS rows_checked,
        count(*) FILTER (WHERE NOT coalesce(latitude > -90 AND latitude < 90, false)) AS violations FROM geo"""
 
+CONFORM_STAFF_SQL = f"""WITH {_BRONZE_STAFF},
+t AS (SELECT TRY_CAST(shipment_id AS INTEGER) AS shipment_id, first_name AS staff_first_name,
+             last_name AS staff_last_name, lower(role) AS role, {_INITCAP.format(c='hub_location')} AS origin_hub_city,
+             TRY_CAST(age AS INTEGER) AS age, vehicle_type, source FROM cl)
+SELECT shipment_id, staff_first_name, staff_last_name, role, origin_hub_city, age, vehicle_type, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY age DESC NULLS LAST,
+      staff_first_name DESC NULLS LAST, staff_last_name DESC NULLS LAST, role DESC NULLS LAST,
+      origin_hub_city DESC NULLS LAST, vehicle_type DESC NULLS LAST, source DESC NULLS LAST) AS r FROM t)
+WHERE r = 1"""
+
+CONFORM_SHIPMENTS_SQL = f"""
+SELECT shipment_id, order_id, source_city, destination_city, shipment_status, cargo_type, vehicle_type,
+       payment_mode, shipment_weight_kg, shipment_cost, shipment_date, 'logistics' AS domain,
+       false AS is_expedited FROM (
+  SELECT shipment_id, order_id, source_city, destination_city, shipment_status, cargo_type,
+         upper(vehicle_type) AS vehicle_type, payment_mode, shipment_weight_kg::DOUBLE AS shipment_weight_kg,
+         TRY_CAST(shipment_cost AS DECIMAL(10,2)) AS shipment_cost, {_SHIP_DATE} AS shipment_date,
+         row_number() OVER (PARTITION BY order_id ORDER BY shipment_id DESC) AS r
+  FROM shipments) WHERE r = 1"""
+
 PEER_COUNTS_SQL = f"""WITH {_SILVER_STAFF}
 SELECT hub_location, count(DISTINCT shipment_id) AS staff,
        (count(DISTINCT shipment_id) * (count(DISTINCT shipment_id) - 1) / 2)::BIGINT AS peer_pairs

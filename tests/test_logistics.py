@@ -82,3 +82,13 @@ def test_medallion_rerun_replaces(spark, tmp_path):
     for t in ["bronze_staff", "silver_staff", "silver_geotag", "silver_shipments", "gold_top_drivers",
               "gold_cost_cube"]:
         assert spark.table(f"spark_catalog.lm_rerun.{t}").count() > 0
+
+
+def test_conform_staff(spark):
+    df = lg.logistics_conform_staff(spark, SMALL).drop("ingestion_timestamp")
+    assert_same_rows(df, lg.CONFORM_STAFF_SQL, SMALL)
+
+
+def test_conform_shipments(spark):
+    df = lg.logistics_conform_shipments(spark, SMALL).drop("ingestion_timestamp")
+    assert_same_rows(df, lg.CONFORM_SHIPMENTS_SQL, SMALL)
