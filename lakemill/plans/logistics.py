@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lakemill.config import run_dir
 from lakemill.functions.dates import parse_short_or_iso
 from lakemill.functions.text import is_plain_digits, mask_name, rupee_text, words_to_number
-from lakemill.operators.windows import neighbours, top_distinct_values
+from lakemill.operators.windows import global_position, neighbours, top_distinct_values
 from lakemill.sources.files import ensure_schema, save_table, write_parquet
 from lakemill.sources.tables import read_table
 
@@ -388,6 +388,18 @@ def logistics_top_delays(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     )
 
 
+def logistics_dispatch_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatch schedule: every shipment ranked by date (unknown dates last), then the
+    costliest first, then shipment id.  The rank comes from a range-partitioned sort, so
+    no single task sees the whole table."""
+    s = silver_shipments(spark, data_dir).select(
+        "shipment_id", "order_id", "shipment_date", "source_city", "destination_city", "shipment_cost"
+    )
+    order = [F.col("shipment_date").asc_nulls_last(), F.col("shipment_cost").desc_nulls_last(),
+             F.col("shipment_id").asc()]
+    return global_position(s, order, name="dispatch_rank")
+
+
 def logistics_idle_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver staff rows whose id matches no silver shipment (NULL ids are idle)."""
     staff = silver_staff(spark, data_dir)
@@ -743,6 +755,12 @@ SELECT row_number() OVER (ORDER BY shipment_cost DESC, shipment_id) AS rank, shi
 FROM ss WHERE shipment_status = 'DELAYED' AND shipment_cost IS NOT NULL
 ORDER BY shipment_cost DESC, shipment_id LIMIT 10"""
 
+DISPATCH_SCHEDULE_SQL = f"""WITH {_SILVER_SHIPMENTS}
+SELECT shipment_id, order_id, shipment_date, source_city, destination_city, shipment_cost,
+       row_number() OVER (ORDER BY shipment_date ASC NULLS LAST, shipment_cost DESC NULLS LAST, shipment_id)
+         AS dispatch_rank
+FROM ss"""
+
 CITY_STATS_SQL = f"""WITH {_SILVER_SHIPMENTS}
 SELECT source_city, sum(shipment_cost) AS total_cost, count(shipment_id) AS total_shipments,
        avg(shipment_weight_kg) AS avg_weight FROM ss GROUP BY 1"""

@@ -19,6 +19,7 @@ PLAIN = [
     (lg.logistics_top_delays, lg.TOP_DELAYS_SQL),
     (lg.logistics_city_stats, lg.CITY_STATS_SQL),
     (lg.logistics_geotag_expectations, lg.GEOTAG_EXPECTATIONS_SQL),
+    (lg.logistics_dispatch_schedule, lg.DISPATCH_SCHEDULE_SQL),
 ]
 
 WITH_WORDS = [
