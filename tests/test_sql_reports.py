@@ -15,6 +15,7 @@ TWINS = [
     (sq.staff_known_ids_sql, sq.KNOWN_IDS_SQL),
     (sq.reviews_clone_subset_sql, rv.CLONE_SUBSET_SQL),
     (sq.reviews_insert_into_sql, sq.INSERT_INTO_SQL),
+    (sq.staff_fill_nulls_sql, quality.FILL_NULLS_SQL),
 ]
 
 
