@@ -860,6 +860,16 @@ SELECT shipment_id, order_id, source_city, destination_city, shipment_status, ca
          row_number() OVER (PARTITION BY order_id ORDER BY shipment_id DESC) AS r
   FROM shipments) WHERE r = 1"""
 
+WIDE_HISTORY_SQL = f"""WITH {_SILVER_STAFF}, {_SILVER_SHIPMENTS},
+vm AS (SELECT vehicle_type, count(*) AS fleet_shipments, avg(shipment_weight_kg) AS avg_load_kg,
+              max(shipment_weight_kg) AS max_load_kg,
+              upper(replace(coalesce(vehicle_type, 'unknown'), ' ', '_')) AS vehicle_code
+       FROM ss GROUP BY vehicle_type)
+SELECT ss.*, st.staff_full_name, st.role, st.age, st.hub_location, st.vehicle_type AS staff_vehicle_type,
+       st.source, vm.fleet_shipments, vm.avg_load_kg, vm.max_load_kg, vm.vehicle_code
+FROM ss LEFT JOIN st ON ss.shipment_id = st.shipment_id
+LEFT JOIN vm ON ss.vehicle_type IS NOT DISTINCT FROM vm.vehicle_type"""
+
 PEER_COUNTS_SQL = f"""WITH {_SILVER_STAFF}
 SELECT hub_location, count(DISTINCT shipment_id) AS staff,
        (count(DISTINCT shipment_id) * (count(DISTINCT shipment_id) - 1) / 2)::BIGINT AS peer_pairs

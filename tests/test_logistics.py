@@ -93,3 +93,8 @@ def test_conform_staff(spark):
 def test_conform_shipments(spark):
     df = lg.logistics_conform_shipments(spark, SMALL).drop("ingestion_timestamp")
     assert_same_rows(df, lg.CONFORM_SHIPMENTS_SQL, SMALL)
+
+
+def test_wide_history(spark):
+    df = lg.logistics_wide_history(spark, SMALL).drop("ingestion_timestamp")
+    assert_same_rows(df, lg.WIDE_HISTORY_SQL, SMALL, setup=number_words.register)
