@@ -10,7 +10,8 @@ small aggregated tables:
   plus per-partition offsets (the DataFrame form of ``zipWithIndex``);
 * ``neighbours``      - lag/lead/first within a key, computed per (key, bucket) and
   stitched across buckets through a per-bucket summary;
-* ``running_total``   - cumulative sums where tied order values share one total.
+* ``running_total``   - cumulative sums where tied order values share one total;
+* ``top_distinct_values`` - rows whose value is among the k best of their group.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from lakemill.config import ensure_checkpoint_dir
 
 
-def _join_null_safe(big: DataFrame, small: DataFrame, cols: list[str]) -> DataFrame:
+def join_null_safe(big: DataFrame, small: DataFrame, cols: list[str]) -> DataFrame:
     """Equi-join on ``cols`` where NULL matches NULL; keeps ``big``'s key columns."""
     renamed = small.select(*[F.col(c).alias(f"__k_{c}") for c in cols],
                            *[c for c in small.columns if c not in cols])
@@ -63,10 +64,10 @@ def rank_within(
         (F.sum("__n").over(g.rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("__n") + 1).alias("rnk"),
     )
-    offsets = _join_null_safe(per_block.select(*group, value, "__blk", "__before"), ranked, [*group, value])
+    offsets = join_null_safe(per_block.select(*group, value, "__blk", "__before"), ranked, [*group, value])
     within = Window.partitionBy(*group, value, "__blk").orderBy(*tiebreak)
     numbered = rows.withColumn("__pos", F.row_number().over(within))
-    out = _join_null_safe(numbered, offsets, [*group, value, "__blk"])
+    out = join_null_safe(numbered, offsets, [*group, value, "__blk"])
     return out.withColumns({
         "rn": (F.col("rnk") + F.col("__before") + F.col("__pos") - 1).cast("int"),
         "rnk": F.col("rnk").cast("int"),
@@ -147,7 +148,7 @@ def neighbours(
         F.when(lead_cnt >= 2, F.lead("__f2", 1).over(bw)).otherwise(F.lead("__f1", 2).over(bw)).alias("__q2"),
         F.first("__f1").over(bw).alias("first"),
     )
-    out = _join_null_safe(rows, across, kb)
+    out = join_null_safe(rows, across, kb)
     return out.select(
         *df.columns,
         F.when(rn > 1, F.col("__l1")).otherwise(F.col("__p1")).alias("prev1"),
@@ -171,7 +172,7 @@ def running_total(df: DataFrame, key: list[str], order: str, value: str, name: s
         Window.unboundedPreceding, Window.currentRow
     )
     cum = per.select(*key, order, F.sum("__s").over(w).alias(name))
-    return _join_null_safe(df, cum, [*key, order])
+    return join_null_safe(df, cum, [*key, order])
 
 
 def top_distinct_values(
@@ -188,4 +189,4 @@ def top_distinct_values(
     pairs = rows.select(*group, value).distinct()
     w = Window.partitionBy(*group).orderBy(F.col(value).desc())
     best = pairs.withColumn(name, F.dense_rank().over(w).cast("int")).filter(F.col(name) <= k)
-    return _join_null_safe(rows, best, [*group, value])
+    return join_null_safe(rows, best, [*group, value])

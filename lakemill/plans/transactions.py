@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.dates import parse_mdy_dash
 from lakemill.operators.windows import (
-    _join_null_safe,
+    join_null_safe,
     global_position,
     neighbours,
     rank_within,
@@ -114,7 +114,7 @@ def txn_share_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("amt").alias("cat_sum"),
         F.avg("amt").alias("cat_avg"),
     )
-    return _join_null_safe(t, stats, ["cat"]).select(
+    return join_null_safe(t, stats, ["cat"]).select(
         "txnid", "cat", "amt", "cat_min", "cat_max", "cat_sum", "cat_avg"
     )
 
