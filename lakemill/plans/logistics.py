@@ -655,10 +655,14 @@ _SHIP_DATE = """CASE WHEN regexp_full_match(shipment_date, '[0-9]{2}-[0-9]{2}-[0
                      WHEN regexp_full_match(shipment_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                      THEN try_strptime(shipment_date, '%Y-%m-%d')::DATE END"""
 
+# Half-up rounding of a double to cents as Spark does it: on the shortest decimal text
+# of the value (5927.1449999999995 -> 5927.14, 2.675 -> 2.68).
+_ROUND2 = "round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 2)::DOUBLE"
+
 _SILVER_SHIPMENTS = f"""
 ss0 AS (SELECT shipment_id, order_id, source_city, destination_city, shipment_status, cargo_type,
            vehicle_type, payment_mode, shipment_weight_kg::DOUBLE AS shipment_weight_kg,
-           round(shipment_cost, 2) AS shipment_cost, {_SHIP_DATE} AS shipment_date
+           {_ROUND2.format(x='shipment_cost')} AS shipment_cost, {_SHIP_DATE} AS shipment_date
         FROM shipments WHERE shipment_weight_kg > 0),
 ss AS (SELECT *, 'Logistics' AS domain,
           concat_ws('-', source_city, destination_city) AS route_segment,
@@ -666,7 +670,7 @@ ss AS (SELECT *, 'Logistics' AS domain,
           year(shipment_date)::INT AS shipment_year, month(shipment_date)::INT AS shipment_month,
           coalesce(dayofweek(shipment_date) IN (0, 6), false) AS is_weekend,
           coalesce(shipment_status IN ('IN_TRANSIT', 'DELIVERED'), false) AS is_expedited,
-          round(shipment_cost / shipment_weight_kg, 2) AS cost_per_kg,
+          {_ROUND2.format(x='shipment_cost / shipment_weight_kg')} AS cost_per_kg,
           round(shipment_cost::DECIMAL(20,2) * 0.18, 2)::DOUBLE AS tax_amount,
           date_diff('day', shipment_date, DATE '2025-01-01')::INT AS days_since_shipment,
           coalesce(shipment_cost > 50000, false) AS is_high_value,

@@ -98,3 +98,10 @@ def test_conform_shipments(spark):
 def test_wide_history(spark):
     df = lg.logistics_wide_history(spark, SMALL).drop("ingestion_timestamp")
     assert_same_rows(df, lg.WIDE_HISTORY_SQL, SMALL, setup=number_words.register)
+
+
+def test_cost_rounding_is_half_up_on_the_shortest_decimal(spark):
+    # Made-up costs sitting on the half-cent edge.
+    df = spark.createDataFrame([(2.675,), (5927.1449999999995,), (1.005,), (-2.675,)], "c double")
+    got = [r[0] for r in df.select(F.round("c", 2)).collect()]
+    assert got == [2.68, 5927.14, 1.01, -2.68]
