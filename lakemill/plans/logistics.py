@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lakemill.config import run_dir
 from lakemill.functions.dates import parse_short_or_iso
 from lakemill.functions.text import is_plain_digits, mask_name, rupee_text, words_to_number
+from lakemill.operators.relational import add_literal_columns, merge_frames
 from lakemill.operators.windows import global_position, neighbours, top_distinct_values
 from lakemill.sources.files import ensure_schema, save_table, write_parquet
 from lakemill.sources.tables import read_table
@@ -48,9 +49,9 @@ def staff_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def bronze_staff_from(feed1: DataFrame, feed2: DataFrame) -> DataFrame:
     """Both feeds aligned by column name (feed 1 gets NULL hub and vehicle), tagged by system."""
-    a = feed1.withColumn("source", F.lit("system1"))
-    b = feed2.withColumn("source", F.lit("system2"))
-    return a.unionByName(b, allowMissingColumns=True).select(*STAFF_COLUMNS, "source")
+    a = add_literal_columns(feed1, {"source": "system1"})
+    b = add_literal_columns(feed2, {"source": "system2"})
+    return merge_frames(a, b).select(*STAFF_COLUMNS, "source")
 
 
 def bronze_staff(spark: SparkSession, data_dir: str) -> DataFrame:
