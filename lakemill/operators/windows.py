@@ -160,18 +160,37 @@ def neighbours(
     )
 
 
-def running_total(df: DataFrame, key: list[str], order: str, value: str, name: str) -> DataFrame:
+def running_total(
+    df: DataFrame, key: list[str], order: str, value: str, name: str, block: Column | None = None
+) -> DataFrame:
     """Add the sum of ``value`` over rows of the same key whose ``order`` is <= this row's.
 
     Rows sharing an ``order`` value share one total; NULL ``order`` sorts first.  The
     per-(key, order) sums are aggregated map-side first, the cumulative window runs on
     that small table, and the totals are joined back on (key, order).
+
+    ``block`` (a coarse form of ``order`` that never decreases along it, e.g. the month
+    of a date) bounds that window for keys with very many order values: sums run inside
+    (key, block) and each block adds the total of the blocks before it (a NULL block,
+    as NULL ``order`` values give, comes first).
     """
-    per = df.groupBy(*key, order).agg(F.sum(value).alias("__s"))
-    w = Window.partitionBy(*key).orderBy(F.col(order).asc_nulls_first()).rowsBetween(
+    blk = block if block is not None else F.lit(0)
+    per = df.groupBy(*key, order).agg(F.sum(value).alias("__s")).withColumn("__blk", blk)
+    inner = Window.partitionBy(*key, "__blk").orderBy(F.col(order).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cum = per.select(*key, order, F.sum("__s").over(w).alias(name))
+    per = per.withColumn("__cum", F.sum("__s").over(inner))
+    if block is None:
+        cum = per.select(*key, order, F.col("__cum").alias(name))
+    else:
+        totals = per.groupBy(*key, "__blk").agg(F.sum("__s").alias("__bt"))
+        before = Window.partitionBy(*key).orderBy(F.col("__blk").asc_nulls_first()).rowsBetween(
+            Window.unboundedPreceding, -1)
+        offsets = totals.select(*key, "__blk", F.sum("__bt").over(before).alias("__off"))
+        with_off = join_null_safe(per, offsets, [*key, "__blk"])
+        total = F.when(F.col("__off").isNull(), F.col("__cum")).when(F.col("__cum").isNull(), F.col("__off")) \
+            .otherwise(F.col("__off") + F.col("__cum"))
+        cum = with_off.select(*key, order, total.alias(name))
     return join_null_safe(df, cum, [*key, order])
 
 

@@ -97,7 +97,8 @@ def txn_spend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative spend per customer by transaction date; same-day rows share a total."""
     t = with_txn_date(card_txns(spark, data_dir)).select("custid", "txnid", "txn_date", "amt")
-    out = running_total(t, ["custid"], "txn_date", "amt", "cum_sale")
+    out = running_total(t, ["custid"], "txn_date", "amt", "cum_sale",
+                        block=F.year("txn_date") * 100 + F.month("txn_date"))
     return out.select("custid", "txnid", "txn_date", "amt", "cum_sale")
 
 

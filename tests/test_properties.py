@@ -106,6 +106,9 @@ def test_neighbours_and_running_total_match_brute_force(spark, rows):
     df = _rows(spark, rows)
     nb = {r["id"]: r for r in neighbours(df, ["g"], "v", ["id"], "amt").collect()}
     rt = {r["id"]: r["cum"] for r in running_total(df, ["g"], "v", "amt", "cum").collect()}
+    rt_blocked = {r["id"]: r["cum"] for r in
+                  running_total(df, ["g"], "v", "amt", "cum", block=F.floor(F.col("v") / 2)).collect()}
+    assert rt_blocked == rt
     groups = defaultdict(list)
     for i, (g, v, _) in enumerate(rows):
         groups[g].append((v, i))
