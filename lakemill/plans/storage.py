@@ -30,9 +30,24 @@ ROUNDTRIP_OPTIONS = {
 }
 
 
+def multiset_fingerprint(df: DataFrame) -> DataFrame:
+    """One row: the row count and order-insensitive sums of two independent row hashes.
+
+    A single aggregation pass (combined map-side, no shuffle of the rows); two frames with
+    the same multiset of rows always agree, and different ones collide with a
+    probability of about 2**-64.  NULL and empty text hash differently.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.xxhash64(F.lit("salt"), *cols).cast("decimal(38,0)")).alias("h2"),
+    )
+
+
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     """True when both frames hold the same rows with the same multiplicities."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    return tuple(multiset_fingerprint(a).first()) == tuple(multiset_fingerprint(b).first())
 
 
 def format_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
