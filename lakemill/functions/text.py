@@ -71,9 +71,13 @@ def words_to_number(column: str) -> Column:
     return F.expr(_number_words_sql(column))
 
 
-def mask_name(c: Column) -> Column:
-    """First two characters, ``****``, last character (code points); NULL stays NULL."""
-    return F.concat(F.substring(c, 1, 2), F.lit("****"), F.substring(c, -1, 1))
+def mask_name(c: Column, keep_short: bool = False) -> Column:
+    """First two characters, ``****``, last character (code points); NULL stays NULL.
+
+    With ``keep_short`` names under three characters are left as they are.
+    """
+    masked = F.concat(F.substring(c, 1, 2), F.lit("****"), F.substring(c, -1, 1))
+    return F.when(F.length(c) < 3, c).otherwise(masked) if keep_short else masked
 
 
 def rupee_text(amount: Column) -> Column:

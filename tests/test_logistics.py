@@ -105,3 +105,12 @@ def test_cost_rounding_is_half_up_on_the_shortest_decimal(spark):
     df = spark.createDataFrame([(2.675,), (5927.1449999999995,), (1.005,), (-2.675,)], "c double")
     got = [r[0] for r in df.select(F.round("c", 2)).collect()]
     assert got == [2.68, 5927.14, 1.01, -2.68]
+
+
+def test_mask_name_options(spark):
+    from lakemill.functions.text import mask_name
+
+    # Made-up names, including a short one and one with accents.
+    df = spark.createDataFrame([("Jo",), ("Zöthå Nira",), (None,)], "n string")
+    got = df.select(mask_name(F.col("n")).alias("a"), mask_name(F.col("n"), keep_short=True).alias("b")).collect()
+    assert [tuple(r) for r in got] == [("Jo****o", "Jo"), ("Zö****a", "Zö****a"), (None, None)]
