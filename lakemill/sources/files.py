@@ -85,7 +85,7 @@ def read_csv_permissive(spark: SparkSession, path, schema: str, corrupt_column:
     ``corrupt_column`` (which is added to the declared schema).
 
     Spark decides corruption per selected column, so the result is cached before it is
-    split into good and bad rows; see ``lakemill.sources.landed`` for a per-line verdict.
+    split into good and bad rows; see ``lakemill.sources.landed`` for a decision on every line.
     """
     full = f"{schema}, {corrupt_column} string"
     df = read_file(spark, "csv", path, schema=full, mode="PERMISSIVE",

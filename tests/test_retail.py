@@ -30,7 +30,7 @@ def test_top_customers_medium(spark):
     assert_same_rows(df, r.TOP_CUSTOMERS_SQL, MEDIUM)
 
 
-def test_contract_types(spark):
+def test_result_types(spark):
     df = r.retail_top_customers(spark, SMALL)
     assert dict(df.dtypes) == {
         "rank": "int", "customer_id": "string", "revenue": "decimal(31,2)",
