@@ -471,6 +471,21 @@ def logistics_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def logistics_route_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route lane and month: shipments, delayed, returned, and the share of the two.
+
+    One aggregation, combined map-side, so a busy lane costs no more than a quiet one.
+    """
+    s = silver_shipments(spark, data_dir)
+    status = F.col("shipment_status")
+    per = s.groupBy("route_lane", "shipment_year", "shipment_month").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(status == "DELAYED").alias("delayed"),
+        F.count_if(status == "RETURNED").alias("returned"),
+    )
+    return per.withColumn("problem_rate", (F.col("delayed") + F.col("returned")) / F.col("shipments"))
+
+
 def logistics_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost total, shipment count and mean weight per source city."""
     return silver_shipments(spark, data_dir).groupBy("source_city").agg(
@@ -766,6 +781,13 @@ SELECT shipment_id, order_id, shipment_date, source_city, destination_city, ship
          AS dispatch_rank
 FROM ss"""
 
+ROUTE_DELAY_RATE_SQL = f"""WITH {_SILVER_SHIPMENTS}
+SELECT route_lane, shipment_year, shipment_month, count(*) AS shipments,
+       count(*) FILTER (WHERE shipment_status = 'DELAYED') AS delayed,
+       count(*) FILTER (WHERE shipment_status = 'RETURNED') AS returned,
+       (count(*) FILTER (WHERE shipment_status IN ('DELAYED', 'RETURNED')))::DOUBLE / count(*) AS problem_rate
+FROM ss GROUP BY 1, 2, 3"""
+
 CITY_STATS_SQL = f"""WITH {_SILVER_SHIPMENTS}
 SELECT source_city, sum(shipment_cost) AS total_cost, count(shipment_id) AS total_shipments,
        avg(shipment_weight_kg) AS avg_weight FROM ss GROUP BY 1"""

@@ -192,6 +192,22 @@ def retail_year_revenue(spark: SparkSession, data_dir: str, year: int = 2022) ->
     return sales.agg(F.sum(_revenue()).alias("revenue"))
 
 
+def retail_mall_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopping mall and calendar month: revenue, quantity and distinct customers.
+
+    All sale lines count, matched to the shopper master or not; lines without a date form
+    one group per mall with NULL year and month.
+    """
+    sales = retail_load(spark, data_dir)
+    return sales.groupBy(
+        "shopping_mall", F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")
+    ).agg(
+        F.sum(_revenue()).alias("revenue"),
+        F.sum("quantity").alias("quantity"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 # ---------------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the raw tables.
 
@@ -273,3 +289,9 @@ SELECT gender, category, count(*) AS transaction_count FROM cs GROUP BY 1, 2
 YEAR_REVENUE_SQL = _SALES_SQL + """
 SELECT sum(price * quantity) AS revenue FROM cs WHERE year(invoice_date) = 2022
 """
+
+MALL_MONTHLY_SQL = _SALES_SQL + """
+SELECT shopping_mall, year(invoice_date)::INT AS year, month(invoice_date)::INT AS month,
+       sum(price * quantity) AS revenue, sum(quantity) AS quantity, count(DISTINCT customer_id) AS customers
+FROM sales GROUP BY 1, 2, 3
+"""

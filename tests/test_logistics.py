@@ -20,6 +20,7 @@ PLAIN = [
     (lg.logistics_city_stats, lg.CITY_STATS_SQL),
     (lg.logistics_geotag_expectations, lg.GEOTAG_EXPECTATIONS_SQL),
     (lg.logistics_dispatch_schedule, lg.DISPATCH_SCHEDULE_SQL),
+    (lg.logistics_route_delay_rate, lg.ROUTE_DELAY_RATE_SQL),
 ]
 
 WITH_WORDS = [

@@ -16,6 +16,7 @@ CASES = [
     (r.retail_master, r.MASTER_SQL),
     (r.retail_gender_category, r.GENDER_CATEGORY_SQL),
     (r.retail_year_revenue, r.YEAR_REVENUE_SQL),
+    (r.retail_mall_monthly, r.MALL_MONTHLY_SQL),
 ]
 
 
