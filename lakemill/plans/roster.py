@@ -81,6 +81,19 @@ def roster_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def roster_role_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staff id, each role it took on and when: the changes (in ``updated_at``,
+    ``change_id`` order) whose role differs from the previous change's role.
+
+    The previous role comes from the balanced ``neighbours`` operator bucketed by
+    ``updated_at``, so a key with a very long history is still spread over tasks.
+    """
+    ch = changes(spark, data_dir).select("shipment_id", "change_id", "op", "role", "updated_at")
+    nb = neighbours(ch, [KEY], "updated_at", ["change_id"], "role")
+    began = nb.filter((F.col("op") != "DELETE") & ~F.col("role").eqNullSafe(F.col("prev1")))
+    return began.select("shipment_id", "role", F.col("updated_at").alias("began_at"), "change_id")
+
+
 def roster_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per version: commit time and counts of inserts, updates and deletes."""
     op = F.col("op")
@@ -243,3 +256,8 @@ FROM o FULL OUTER JOIN n ON o.shipment_id = n.shipment_id
 WHERE o.shipment_id IS NULL OR n.shipment_id IS NULL
    OR o.first_name IS DISTINCT FROM n.first_name OR o.last_name IS DISTINCT FROM n.last_name
    OR o.role IS DISTINCT FROM n.role OR o.age IS DISTINCT FROM n.age OR o.updated_at IS DISTINCT FROM n.updated_at"""
+
+ROLE_HISTORY_SQL = f"""WITH {_DEDUP},
+h AS (SELECT *, lag(role) OVER (PARTITION BY shipment_id ORDER BY updated_at, change_id) AS prev FROM ch)
+SELECT shipment_id, role, updated_at AS began_at, change_id FROM h
+WHERE op <> 'DELETE' AND role IS DISTINCT FROM prev"""

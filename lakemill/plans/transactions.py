@@ -102,6 +102,28 @@ def txn_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("custid", "txnid", "txn_date", "amt", "cum_sale")
 
 
+def txn_customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: transactions, first and last date, longest and mean gap in days
+    between consecutive distinct transaction dates (NULL with fewer than two dates).
+
+    Dates are made distinct per customer first (map-side), so the gap window holds at
+    most one row per calendar day even for the customer with a tenth of all rows.
+    """
+    t = with_txn_date(card_txns(spark, data_dir))
+    counts = t.groupBy("custid").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.min("txn_date").alias("first_date"),
+        F.max("txn_date").alias("last_date"),
+    )
+    days = t.filter(F.col("txn_date").isNotNull()).select("custid", "txn_date").distinct()
+    w = Window.partitionBy("custid").orderBy("txn_date")
+    gaps = days.select("custid", F.datediff("txn_date", F.lag("txn_date").over(w)).alias("gap"))
+    per = gaps.groupBy("custid").agg(F.max("gap").alias("longest_gap_days"), F.avg("gap").alias("mean_gap_days"))
+    return counts.join(per, "custid", "left").select(
+        "custid", "transactions", "first_date", "last_date", "longest_gap_days", "mean_gap_days"
+    )
+
+
 def txn_share_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category min, max, total and mean amount on every transaction.
 
@@ -238,3 +260,14 @@ MONTHLY_COUNTS_SQL = f"""
 SELECT year(d)::INT AS year, month(d)::INT AS month, count(*) AS txn_count, sum(amt::DOUBLE) AS total_amt
 FROM (SELECT {_TXN_DATE} AS d, amt FROM card_txns) GROUP BY 1, 2 HAVING count(*) >= 1
 """
+
+CUSTOMER_RECENCY_SQL = f"""
+WITH t AS (SELECT custid, {_TXN_DATE} AS txn_date FROM card_txns),
+c AS (SELECT custid, count(*) AS transactions, min(txn_date) AS first_date, max(txn_date) AS last_date
+      FROM t GROUP BY 1),
+d AS (SELECT DISTINCT custid, txn_date FROM t WHERE txn_date IS NOT NULL),
+g AS (SELECT custid, date_diff('day', lag(txn_date) OVER (PARTITION BY custid ORDER BY txn_date), txn_date) AS gap
+      FROM d),
+p AS (SELECT custid, max(gap) AS longest_gap_days, avg(gap) AS mean_gap_days FROM g GROUP BY 1)
+SELECT c.custid, transactions, first_date, last_date, longest_gap_days, mean_gap_days
+FROM c LEFT JOIN p ON c.custid = p.custid"""

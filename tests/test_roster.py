@@ -16,6 +16,7 @@ CASES = [
     (ro.roster_superseded_versions, ro.SUPERSEDED_SQL),
     (ro.roster_history_retention, ro.RETENTION_SQL),
     (ro.roster_restore_version, ro.RESTORE_SQL),
+    (ro.roster_role_history, ro.ROLE_HISTORY_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (t.txn_cube, t.CUBE_SQL),
     (t.txn_pivot_channel, t.PIVOT_CHANNEL_SQL),
     (t.txn_monthly_counts, t.MONTHLY_COUNTS_SQL),
+    (t.txn_customer_recency, t.CUSTOMER_RECENCY_SQL),
     (e.employee_hierarchy, e.HIERARCHY_SQL),
     (e.employee_salary_rank, e.SALARY_RANK_SQL),
     (e.employee_dob_render, e.DOB_RENDER_SQL),
