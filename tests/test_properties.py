@@ -136,3 +136,36 @@ def test_global_position_is_a_total_order(spark, rows):
     want = sorted(range(len(rows)), key=lambda i: (rows[i][1] is None, -(rows[i][1] or 0), i))
     assert [i for _, i in got] == want
     assert [p for p, _ in got] == list(range(1, len(rows) + 1))
+
+
+WORDS = ["zero", "one", "five", "nine", "ten", "twelve", "nineteen", "twenty", "forty", "ninety", "hundred",
+         "thousand", "million", "billion", "and", "abc", "-", "7", "Five", ""]
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(WORDS), min_size=0, max_size=7), min_size=1, max_size=60),
+       st.sampled_from([" ", "-", "  "]))
+def test_number_words_agree_with_independent_parser(spark, phrases, sep):
+    import number_words
+
+    texts = [sep.join(p) for p in phrases]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", words_to_number("t").alias("v")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == number_words.parse(t), t
+
+
+@SETTINGS
+@given(st.lists(ROW, min_size=1, max_size=60), st.integers(1, 3))
+def test_top_distinct_values_matches_brute_force(spark, rows, k):
+    from lakemill.operators.windows import top_distinct_values
+
+    df = _rows(spark, rows)
+    got = sorted((r["id"], r["drnk"]) for r in top_distinct_values(df, ["g"], "v", k).collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        values = sorted({v for gg, v, _ in rows if gg == g and v is not None}, reverse=True)[:k]
+        for i, (gg, v, _) in enumerate(rows):
+            if gg == g and v in values:
+                want.append((i, values.index(v) + 1))
+    assert got == sorted(want)
