@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: incremental file ingestion with checkpoints, schema
+widening and rescue, payload flattening, and the logistics silver streams."""
