@@ -106,18 +106,22 @@ def constraint_violations(batch: DataFrame) -> DataFrame:
 def reviews_check_constraints(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Check the batch against the table constraints; append it only if nothing breaks.
 
-    The three violation counts are the only values brought to the driver; the new table
-    version is either the table plus the batch or an untouched copy of the table.
+    The three violation counts (one small aggregate) are the only values brought to the
+    driver; the new table version is either the table plus the batch or an untouched copy
+    of the table.
     """
     batch = updates(spark, data_dir)
-    report = constraint_violations(batch).persist()
-    accepted = report.agg(F.sum("violations")).first()[0] == 0
+    counts = constraint_violations(batch).collect()
+    accepted = all(r["violations"] == 0 for r in counts)
     path = f"{out_root or run_dir(spark, 'reviews')}/v_checked"
     nxt = reviews(spark, data_dir)
     if accepted:
         nxt = nxt.unionByName(batch)
     write_parquet(nxt, path)
-    return report.withColumn("batch_accepted", F.lit(accepted))
+    return spark.createDataFrame(
+        [(r["constraint_name"], r["violations"], accepted) for r in counts],
+        "constraint_name string, violations bigint, batch_accepted boolean",
+    )
 
 
 def reviews_soft_delete(
