@@ -39,8 +39,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            returns = getattr(sig.return_annotation, "__name__", sig.return_annotation)
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and returns == "DataFrame":
                 found[name] = fn
     return found
 
