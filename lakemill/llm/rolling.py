@@ -56,3 +56,12 @@ def grams(codes: np.ndarray, k: int) -> np.ndarray:
         h = mixed(h[: len(h) - step] * np.uint64(BASE) + h[step:])
         n += step
     return h
+
+
+def sliding_min(a: np.ndarray, window: int) -> np.ndarray:
+    """The least of each ``window`` consecutive values."""
+    n = 1
+    while n < window:
+        step = min(n, window - n)
+        a, n = np.minimum(a[:-step], a[step:]), n + step
+    return a

@@ -36,10 +36,7 @@ def winnow(text: str | None, k: int = K, window: int = WINDOW) -> tuple[np.ndarr
     for at in range(0, max(count - window + 1, min(count, 1)), PIECE):
         hashes = rolling.grams(codes[at : at + PIECE + window + k - 2], k) & ~LOW
         low = hashes | (LOW - np.arange(at, at + len(hashes), dtype=np.uint64))  # of equal hashes the last is least
-        n, size = 1, min(window, len(low))
-        while n < size:
-            step = min(n, size - n)
-            low, n = np.minimum(low[:-step], low[step:]), n + step
+        low = rolling.sliding_min(low, min(window, len(low)))
         chosen.append(low[np.flatnonzero(np.diff(low, prepend=~low[:1]))])
     keys = np.unique(np.concatenate(chosen))
     positions = (LOW - (keys & LOW)).astype(np.int64)
