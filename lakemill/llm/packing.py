@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,7 +54,7 @@ class WordIds(dict):
             ids = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(self.letters))]
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = found = np.array(ids, dtype="<u4").tobytes()
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def of(self, text: str | None) -> np.ndarray:
