@@ -114,7 +114,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, stretches_per_group:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     everywhere = stored(docs.mapInPandas(
         _all_stretches(length), "doc_id long, at int, windows int, gram long, digest long"), "substrings")
-    shared = everywhere.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram")
+    # Stored first, so that the join may split a gram that very many documents hold.
+    shared = stored(everywhere.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram"), "substrings")
     open_ = stored(everywhere.join(shared, "gram"), "substrings")
     distinct = open_.groupBy("gram", "digest").agg(F.min(F.struct("doc_id", "at", "windows")).alias("f"))
     wanted = distinct.groupBy("f.doc_id").agg(F.collect_list(F.struct("gram", "digest", "f.at", "f.windows")).alias("wanted"))
