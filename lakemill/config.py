@@ -7,7 +7,6 @@ sub-folder, so reruns never clobber a path another DataFrame still reads.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,14 +15,13 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names it.  Only when nothing is set (a laptop or a unit test) a
-    private folder is created and registered as the checkpoint directory.
+    Where none is named it is a folder of the warehouse, which all executors see too.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = tempfile.mkdtemp(prefix="lakemill-")
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/lakemill-shared"
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 

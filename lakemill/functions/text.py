@@ -90,16 +90,19 @@ def is_plain_digits(c: Column) -> Column:
     return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column | str) -> Column:
     """Split one CSV record on commas outside double quotes; strip enclosing quotes.
 
-    Fields are not trimmed; ``""`` inside a quoted field is an escaped quote.
+    Fields are not trimmed; ``""`` inside a quoted field is an escaped quote.  Cut at the
+    quotes, every other piece lies outside them; its commas become line breaks, which a
+    physical line cannot hold, and the record is split there.  The cost grows with the
+    length of the line only.
     """
-    raw = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    pieces = F.transform(F.split(line, '"', -1), lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit("\n"))).otherwise(p))
     return F.transform(
-        raw,
+        F.split(F.array_join(pieces, '"'), "\n", -1),
         lambda f: F.when(
-            f.rlike(r'^".*"$'),
+            f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )

@@ -122,7 +122,9 @@ def merge(
     t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__tp"))
     per_key = Window.partitionBy("__s_" + key)
     s = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias("__sp"))
-    s = s.withColumn("__n", F.count(F.lit(1)).over(per_key))
+    keyed = F.col("__s_" + key).isNotNull()  # rows without a key match nothing, so they need no count
+    s = s.where(keyed).withColumn("__n", F.count(F.lit(1)).over(per_key)).unionByName(
+        s.where(~keyed).withColumn("__n", F.lit(1).cast("long")))
     j = t.join(s, F.col(f"__t_{key}") == F.col(f"__s_{key}"), "full_outer")
     tp, sp = F.col("__tp").isNotNull(), F.col("__sp").isNotNull()
     matched = tp & sp

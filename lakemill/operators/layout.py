@@ -1,7 +1,7 @@
 """File layout jobs: compaction, Z-order and range clustering, and layout reports.
 
 All of them rewrite a table into a **new** folder and never touch the files they read.
-Rows are redistributed by Spark's own shuffles (round-robin or range partitioning), and
+Rows are redistributed by Spark's own range partitioning, and
 Parquet records per-file min/max statistics, which is what lets later filters skip
 files.
 """
@@ -9,46 +9,46 @@ files.
 from __future__ import annotations
 
 import math
+import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from lakemill.operators.windows import global_position
+
 
 def table_bytes(df: DataFrame) -> int:
-    """Total size on storage of the files behind a file-based DataFrame.
+    """Total size on storage of the files behind a file-based DataFrame; no file is opened."""
+    files = df.inputFiles()
+    if not files:
+        return 0
+    sizes = df.sparkSession.read.format("binaryFile").load([re.sub(r"([\[\]{}*?\\])", r"\\\1", f) for f in files]).select("length")
+    return int(sizes.agg(F.sum("length")).first()[0] or 0)
 
-    Reads only the hidden file-metadata columns, one row per file, so no data pages
-    are decoded.
-    """
-    files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
-    return int(files.agg(F.sum("s")).first()[0] or 0)
+
+def file_count(df: DataFrame, target_bytes: int) -> int:
+    """Files of about ``target_bytes`` that the stored table fills."""
+    return max(1, math.ceil(table_bytes(df) / target_bytes))
 
 
 def compact(df: DataFrame, out_path: str, target_bytes: int) -> int:
     """Rewrite ``df`` (a file-based table) into files near ``target_bytes``; returns the file count.
 
-    The file count is the stored size divided by the target, rounded up; a round-robin
-    repartition spreads rows evenly, so every file lands close to the target.
+    Small files are joined where they are read, without a shuffle.
     """
-    n = max(1, math.ceil(table_bytes(df) / target_bytes))
-    df.repartition(n).write.mode("errorifexists").parquet(out_path)
+    n = file_count(df, target_bytes)
+    df.coalesce(n).write.mode("errorifexists").parquet(out_path)
     return n
 
 
-# Most distinct values a string column may have for its codes to come from a ranked,
-# broadcast lookup; beyond it codes come from the leading bytes of the text.
-RANKED_CODES_LIMIT = 1_000_000
-
-
 def order_code(df: DataFrame, column: str, bits: int = 16) -> tuple[DataFrame, Column]:
     """An order-preserving integer code of ``column`` in ``[0, 2**bits)``.
 
     Numbers are scaled linearly between their minimum and maximum (two scalar
-    subqueries).  Text with at most ``RANKED_CODES_LIMIT`` distinct values is ranked
-    over those values and the small ranked table is broadcast; more varied text is
-    coded from its first six bytes, which keeps the order without any lookup.
+    subqueries).  Text is coded by its place among the distinct values, which a
+    range-partitioned sort numbers, however many there are.
     """
     top = (1 << bits) - 1
     c = F.col(column)
@@ -61,17 +61,9 @@ def order_code(df: DataFrame, column: str, bits: int = 16) -> tuple[DataFrame, C
 
     if isinstance(df.schema[column].dataType, NumericType):
         return df, scaled(c, df)
-    values = df.select(column).distinct()
-    if values.count() > RANKED_CODES_LIMIT:
-        leading = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
-        prefix = F.conv(leading, 16, 10).cast("long")
-        prefix = F.coalesce(prefix, F.lit(-1).cast("long"))
-        return df, scaled(prefix, df)
-    ranked = values.select(
-        F.col(column).alias(f"__v_{column}"),
-        (F.dense_rank().over(Window.orderBy(F.col(column))) - 1).alias(f"__c_{column}"),
-    )
-    joined = df.join(F.broadcast(ranked), c.eqNullSafe(F.col(f"__v_{column}")), "left").drop(f"__v_{column}")
+    values = df.where(c.isNotNull()).select(c.alias(f"__v_{column}")).distinct()
+    ranked = global_position(values, [F.col(f"__v_{column}")], f"__c_{column}")
+    joined = df.join(ranked, c == F.col(f"__v_{column}"), "left").drop(f"__v_{column}")
     return joined, scaled(F.col(f"__c_{column}"), ranked)
 
 
@@ -85,15 +77,19 @@ def interleave(codes: list[Column], bits: int = 16) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), terms)
 
 
-def zorder(df: DataFrame, columns: list[str], files: int, out_path: str, bits: int = 16) -> None:
-    """Rewrite ``df`` into ``files`` files ordered along a Z-curve over ``columns``."""
+def zorder(df: DataFrame, columns: list[str], files: int, out_path: str, bits: int = 16, spread_by: str | None = None) -> None:
+    """Rewrite ``df`` into ``files`` files ordered along a Z-curve over ``columns``.
+
+    Rows with one place on the curve are ordered by ``spread_by`` and may fill several files.
+    """
     cols = list(df.columns)
     codes = []
     for c in columns:
         df, code = order_code(df, c, bits)
         codes.append(code)
     z = df.withColumn("__z", interleave(codes, bits))
-    out = z.repartitionByRange(files, "__z").sortWithinPartitions("__z").select(*cols)
+    order = ["__z", *([spread_by] if spread_by else [])]
+    out = z.repartitionByRange(files, *order).sortWithinPartitions(*order).select(*cols)
     out.write.mode("errorifexists").parquet(out_path)
 
 

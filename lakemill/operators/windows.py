@@ -65,9 +65,10 @@ def rank_within(
          - F.col("__n") + 1).alias("rnk"),
     )
     offsets = join_null_safe(per_block.select(*group, value, "__blk", "__before"), ranked, [*group, value])
-    within = Window.partitionBy(*group, value, "__blk").orderBy(*tiebreak)
-    numbered = rows.withColumn("__pos", F.row_number().over(within))
-    out = join_null_safe(numbered, offsets, [*group, value, "__blk"])
+    offsets = offsets.select(F.struct(*group, value, "__blk").alias("__part"), "__before", "rnk", "drnk")
+    numbered = rows.withColumn("__part", F.struct(*group, value, "__blk")).withColumn(
+        "__pos", F.row_number().over(Window.partitionBy("__part").orderBy(*tiebreak)))
+    out = numbered.join(offsets, "__part").drop("__part")
     return out.withColumns({
         "rn": (F.col("rnk") + F.col("__before") + F.col("__pos") - 1).cast("int"),
         "rnk": F.col("rnk").cast("int"),
@@ -117,12 +118,14 @@ def neighbours(
     """
     buckets = [bucket] if isinstance(bucket, str) else list(bucket)
     kb = [*key, *buckets]
-    w = Window.partitionBy(*kb).orderBy(*tiebreak)
+    # A struct is never NULL and equals another field by field, NULLs included, so the
+    # window and the join below share one shuffle of the rows.
+    w = Window.partitionBy("__part").orderBy(*tiebreak)
     v = F.col(value)
-    rows = df.select(
+    rows = df.withColumn("__part", F.struct(*kb)).select(
         "*",
         F.row_number().over(w).alias("__rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(*kb)).alias("__cnt"),
+        F.count(F.lit(1)).over(Window.partitionBy("__part")).alias("__cnt"),
         F.lag(v, 1).over(w).alias("__l1"),
         F.lag(v, 2).over(w).alias("__l2"),
         F.lead(v, 1).over(w).alias("__n1"),
@@ -130,25 +133,25 @@ def neighbours(
     )
     rn, cnt = F.col("__rn"), F.col("__cnt")
     edge = rows.filter((rn <= 2) | (rn >= cnt - 1))
-    summary = edge.groupBy(*kb).agg(
+    summary = edge.groupBy("__part").agg(
         F.max("__cnt").alias("__bcnt"),
         F.max(F.when(rn == 1, v)).alias("__f1"),
         F.max(F.when(rn == 2, v)).alias("__f2"),
         F.max(F.when(rn == cnt, v)).alias("__e1"),
         F.max(F.when(rn == cnt - 1, v)).alias("__e2"),
-    )
+    ).select("*", "__part.*")
     bw = Window.partitionBy(*key).orderBy(*[F.col(b).asc_nulls_first() for b in buckets])
     lag_cnt = F.lag("__bcnt", 1).over(bw)
     lead_cnt = F.lead("__bcnt", 1).over(bw)
     across = summary.select(
-        *kb,
+        "__part",
         F.lag("__e1", 1).over(bw).alias("__p1"),
         F.when(lag_cnt >= 2, F.lag("__e2", 1).over(bw)).otherwise(F.lag("__e1", 2).over(bw)).alias("__p2"),
         F.lead("__f1", 1).over(bw).alias("__q1"),
         F.when(lead_cnt >= 2, F.lead("__f2", 1).over(bw)).otherwise(F.lead("__f1", 2).over(bw)).alias("__q2"),
         F.first("__f1").over(bw).alias("first"),
     )
-    out = join_null_safe(rows, across, kb)
+    out = rows.join(across, "__part")
     return out.select(
         *df.columns,
         F.when(rn > 1, F.col("__l1")).otherwise(F.col("__p1")).alias("prev1"),

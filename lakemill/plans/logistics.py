@@ -259,20 +259,23 @@ def conform_staff(cleansed: DataFrame, load_ts: Column | None = None) -> DataFra
     """Conformed staff: typed id and age, lower role, capitalised hub renamed to
     ``origin_hub_city``, names renamed, one row per staff id.
 
-    Of several rows with one id the greatest (age, names, role, hub, vehicle, source)
-    survives, so the choice is deterministic; the aggregate combines map-side.
+    Ids and ages may be written as number words.  Of several rows with one id the greatest
+    (age, names, role, hub, vehicle, source) survives, so the choice is deterministic; the
+    aggregate combines map-side.  Rows without an id are different people
+    and stay, exact copies counted once.
     """
     typed = cleansed.select(
-        F.col("shipment_id").try_cast("int").alias("shipment_id"),
+        words_to_number("shipment_id").try_cast("int").alias("shipment_id"),
         F.col("first_name").alias("staff_first_name"),
         F.col("last_name").alias("staff_last_name"),
         F.lower("role").alias("role"),
         F.initcap("hub_location").alias("origin_hub_city"),
-        F.col("age").try_cast("int").alias("age"),
+        words_to_number("age").try_cast("int").alias("age"),
         "vehicle_type", "source",
     )
     rest = ["age", "staff_first_name", "staff_last_name", "role", "origin_hub_city", "vehicle_type", "source"]
-    one = typed.groupBy("shipment_id").agg(F.max(F.struct(*rest)).alias("__w")).select("shipment_id", "__w.*")
+    person = F.when(F.col("shipment_id").isNull(), F.struct(*rest)).alias("__person")
+    one = typed.groupBy("shipment_id", person).agg(F.max(F.struct(*rest)).alias("__w")).select("shipment_id", "__w.*")
     return one.select(
         "shipment_id", "staff_first_name", "staff_last_name", "role", "origin_hub_city", "age",
         "vehicle_type", "source",
@@ -297,7 +300,7 @@ def conform_shipments(shipments: DataFrame) -> DataFrame:
         "shipment_id", "order_id", *[c for c in rest if c != "shipment_id"],
         F.lit("logistics").alias("domain"),
         F.current_timestamp().alias("ingestion_timestamp"),
-        F.lit(False).alias("is_expedited"),
+        F.coalesce(F.col("shipment_status").isin("IN_TRANSIT", "DELIVERED"), F.lit(False)).alias("is_expedited"),
     )
 
 
@@ -868,19 +871,19 @@ SELECT 'valid_latitude' AS expectation, count(*) AS rows_checked,
        count(*) FILTER (WHERE NOT coalesce(latitude > -90 AND latitude < 90, false)) AS violations FROM geo"""
 
 CONFORM_STAFF_SQL = f"""WITH {_BRONZE_STAFF},
-t AS (SELECT TRY_CAST(shipment_id AS INTEGER) AS shipment_id, first_name AS staff_first_name,
+t AS (SELECT words_to_number(shipment_id)::INTEGER AS shipment_id, first_name AS staff_first_name,
              last_name AS staff_last_name, lower(role) AS role, {_INITCAP.format(c='hub_location')} AS origin_hub_city,
-             TRY_CAST(age AS INTEGER) AS age, vehicle_type, source FROM cl)
-SELECT shipment_id, staff_first_name, staff_last_name, role, origin_hub_city, age, vehicle_type, source FROM (
+             words_to_number(age)::INTEGER AS age, vehicle_type, source FROM cl)
+SELECT DISTINCT shipment_id, staff_first_name, staff_last_name, role, origin_hub_city, age, vehicle_type, source FROM (
   SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY age DESC NULLS LAST,
       staff_first_name DESC NULLS LAST, staff_last_name DESC NULLS LAST, role DESC NULLS LAST,
       origin_hub_city DESC NULLS LAST, vehicle_type DESC NULLS LAST, source DESC NULLS LAST) AS r FROM t)
-WHERE r = 1"""
+WHERE r = 1 OR shipment_id IS NULL"""
 
 CONFORM_SHIPMENTS_SQL = f"""
 SELECT shipment_id, order_id, source_city, destination_city, shipment_status, cargo_type, vehicle_type,
        payment_mode, shipment_weight_kg, shipment_cost, shipment_date, 'logistics' AS domain,
-       false AS is_expedited FROM (
+       coalesce(shipment_status IN ('IN_TRANSIT', 'DELIVERED'), false) AS is_expedited FROM (
   SELECT shipment_id, order_id, source_city, destination_city, shipment_status, cargo_type,
          upper(vehicle_type) AS vehicle_type, payment_mode, shipment_weight_kg::DOUBLE AS shipment_weight_kg,
          TRY_CAST(shipment_cost AS DECIMAL(10,2)) AS shipment_cost, {_SHIP_DATE} AS shipment_date,

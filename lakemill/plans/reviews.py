@@ -107,17 +107,13 @@ def reviews_check_constraints(spark: SparkSession, data_dir: str, out_root: str
     """Check the batch against the table constraints; append it only if nothing breaks.
 
     The three violation counts (one small aggregate) are the only values brought to the
-    driver; the new table version is either the table plus the batch or an untouched copy
-    of the table.
+    driver; an accepted batch is written beside the table's files, a rejected one nowhere.
     """
     batch = updates(spark, data_dir)
     counts = constraint_violations(batch).collect()
     accepted = all(r["violations"] == 0 for r in counts)
-    path = f"{out_root or run_dir(spark, 'reviews')}/v_checked"
-    nxt = reviews(spark, data_dir)
     if accepted:
-        nxt = nxt.unionByName(batch)
-    write_parquet(nxt, path)
+        write_parquet(batch, f"{out_root or run_dir(spark, 'reviews')}/accepted")
     return spark.createDataFrame(
         [(r["constraint_name"], r["violations"], accepted) for r in counts],
         "constraint_name string, violations bigint, batch_accepted boolean",

@@ -22,7 +22,6 @@ from lakemill.operators.changes import (
     version_at_time,
     visible,
 )
-from lakemill.operators.windows import neighbours, rank_within
 from lakemill.sources.files import write_parquet
 from lakemill.sources.tables import read_table
 
@@ -32,9 +31,14 @@ CHANGE_COLUMNS = ["change_id", "shipment_id", "op", "first_name", "last_name", "
                   "updated_at", "commit_version", "commit_ts"]
 
 
+def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed as it is.  Enough where only the latest change counts: a copy changes no maximum."""
+    return read_table(spark, data_dir, "roster_changes")
+
+
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed with replayed rows (same ``change_id``) counted once."""
-    return read_table(spark, data_dir, "roster_changes").dropDuplicates(["change_id"])
+    return feed(spark, data_dir).dropDuplicates(["change_id"])
 
 
 def snapshot_as_of(ch: DataFrame, version=None, at: _dt.datetime | None = None) -> DataFrame:
@@ -48,7 +52,7 @@ def roster_snapshot_as_of(
     spark: SparkSession, data_dir: str, as_of_version: int | None = 30, as_of_time: _dt.datetime | None = None
 ) -> DataFrame:
     """State of the staff table as of a version (default 30) or a commit time."""
-    return snapshot_as_of(changes(spark, data_dir), as_of_version if as_of_time is None else None, as_of_time)
+    return snapshot_as_of(feed(spark, data_dir), as_of_version if as_of_time is None else None, as_of_time)
 
 
 def roster_cdc_apply(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -57,7 +61,7 @@ def roster_cdc_apply(spark: SparkSession, data_dir: str, out_root: str | None =
     The state (with delete tombstones) is written to a fresh folder; the returned rows
     are the visible table.
     """
-    state = apply_changes(None, changes(spark, data_dir), KEY, PAYLOAD, ["updated_at", "change_id"])
+    state = apply_changes(None, feed(spark, data_dir), KEY, PAYLOAD, ["updated_at", "change_id"])
     stored = write_parquet(state, f"{out_root or run_dir(spark, 'roster_cdc')}/state")
     return visible(stored, KEY, PAYLOAD)
 
@@ -65,14 +69,10 @@ def roster_cdc_apply(spark: SparkSession, data_dir: str, out_root: str | None =
 def roster_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history: every non-DELETE version with its validity range and current flag.
 
-    ``valid_to`` is the next change's ``updated_at`` within the key, taken from the
-    balanced ``neighbours`` operator bucketed by ``updated_at``.
+    ``valid_to`` is the next change's ``updated_at`` within the key.
     """
-    ch = changes(spark, data_dir)
-    nb = neighbours(ch.select("shipment_id", "change_id", "op", "first_name", "last_name", "role", "age",
-                              "updated_at"),
-                    [KEY], "updated_at", ["change_id"], "updated_at")
-    rows = nb.filter(F.col("op") != "DELETE")
+    following = F.lead("updated_at").over(Window.partitionBy(KEY).orderBy("updated_at", "change_id"))
+    rows = changes(spark, data_dir).withColumn("next1", following).filter(F.col("op") != "DELETE")
     return rows.select(
         "shipment_id", "change_id", "first_name", "last_name", "role", "age",
         F.col("updated_at").alias("valid_from"),
@@ -83,14 +83,9 @@ def roster_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_role_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staff id, each role it took on and when: the changes (in ``updated_at``,
-    ``change_id`` order) whose role differs from the previous change's role.
-
-    The previous role comes from the balanced ``neighbours`` operator bucketed by
-    ``updated_at``, so a key with a very long history is still spread over tasks.
-    """
-    ch = changes(spark, data_dir).select("shipment_id", "change_id", "op", "role", "updated_at")
-    nb = neighbours(ch, [KEY], "updated_at", ["change_id"], "role")
-    began = nb.filter((F.col("op") != "DELETE") & ~F.col("role").eqNullSafe(F.col("prev1")))
+    ``change_id`` order) whose role differs from the previous change's role."""
+    previous = F.lag("role").over(Window.partitionBy(KEY).orderBy("updated_at", "change_id"))
+    began = changes(spark, data_dir).withColumn("prev1", previous).filter((F.col("op") != "DELETE") & ~F.col("role").eqNullSafe(F.col("prev1")))
     return began.select("shipment_id", "role", F.col("updated_at").alias("began_at"), "change_id")
 
 
@@ -110,7 +105,7 @@ def roster_delete_missing(
     spark: SparkSession, data_dir: str, loaded_version: int = 30, source_version: int = 60
 ) -> DataFrame:
     """A loaded table (state at ``loaded_version``) minus keys gone from the source state."""
-    ch = changes(spark, data_dir)
+    ch = feed(spark, data_dir)
     target = snapshot_as_of(ch, loaded_version)
     source = snapshot_as_of(ch, source_version).select(KEY)
     return target.join(source, KEY, "left_semi")
@@ -119,8 +114,8 @@ def roster_delete_missing(
 def roster_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that are no longer their key's latest (newest = rank 1 is left out)."""
     ch = changes(spark, data_dir).select("change_id", "shipment_id", "op", "updated_at")
-    ranked = rank_within(ch, [KEY], "updated_at", tiebreak=[F.col("change_id").desc()], descending=True)
-    return ranked.filter(F.col("rn") > 1).select(
+    newest = Window.partitionBy(KEY).orderBy(F.desc_nulls_last("updated_at"), F.desc("change_id"))
+    return ch.withColumn("rn", F.row_number().over(newest)).filter(F.col("rn") > 1).select(
         "change_id", "shipment_id", "op", "updated_at", F.col("rn").alias("version_rank")
     )
 
@@ -152,10 +147,10 @@ def roster_restore_version(
 ) -> DataFrame:
     """Compensating changes that make the state at ``restore_to`` current again.
 
-    They form a new version (current + 1) appended to a copy of the history, which
-    keeps every earlier change unchanged.  Returns the compensating rows.
+    They form a new version (current + 1).  As change rows they go to ``changes``, a folder
+    to read beside the history, which stays as it is.  Returns the compensating rows.
     """
-    ch = changes(spark, data_dir)
+    ch = feed(spark, data_dir)
     current = ch.select(F.max("commit_version")).scalar()
     old = snapshot_as_of(ch, restore_to)
     new = snapshot_as_of(ch, current)
@@ -168,8 +163,7 @@ def roster_restore_version(
         "shipment_id", "op", "first_name", "last_name", "role", "age", "updated_at", "commit_version",
         F.current_timestamp().alias("commit_ts"),
     )
-    history = ch.select(*CHANGE_COLUMNS).unionByName(appended)
-    write_parquet(history, f"{root}/history")
+    write_parquet(appended, f"{root}/changes")
     return comp
 
 
@@ -184,7 +178,7 @@ def roster_jdbc_incremental_load(spark: SparkSession, data_dir: str) -> DataFram
     the mark before v is the running maximum of those survivors' ``updated_at`` over
     earlier versions.  One aggregate, one small window over versions and one join.
     """
-    ch = changes(spark, data_dir)
+    ch = feed(spark, data_dir)
     survivors = ch.groupBy(KEY, "commit_version").agg(
         F.max(F.struct("change_id", "op", *PAYLOAD)).alias("__w")
     ).select(KEY, "commit_version", "__w.*").filter(F.col("op") != "DELETE")

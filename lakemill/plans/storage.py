@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.config import run_dir
-from lakemill.operators.layout import cluster, compact, file_report, zorder
+from lakemill.operators.layout import cluster, compact, file_count, file_report, zorder
 from lakemill.sources.files import read_file, write_file
 from lakemill.sources.tables import SCHEMAS, read_table
 
@@ -35,9 +35,10 @@ def multiset_fingerprint(df: DataFrame) -> DataFrame:
 
     A single aggregation pass (combined map-side, no shuffle of the rows); two frames with
     the same multiset of rows always agree, and different ones collide with a
-    probability of about 2**-64.  NULL and empty text hash differently.
+    probability of about 2**-64.  The hash functions pass over NULLs, so each column's NULL
+    flag is hashed too: a value that has moved into the next column changes the result.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
@@ -90,23 +91,26 @@ def partitioned_write_prune(
     ``state=<value>`` folder (``PartitionFilters`` in the plan).
     """
     path = f"{out_root or run_dir(spark, 'txn_by_state')}/card_txns"
-    write_file(read_table(spark, data_dir, "card_txns"), "parquet", path, mode="error", partition_by="state")
+    txns = read_table(spark, data_dir, "card_txns")
+    # By state and id: each file holds one or few states, and a large state gets several files.
+    write_file(txns.repartitionByRange("state", "txnid"), "parquet", path, mode="error", partition_by="state")
     table = read_file(spark, "parquet", path, schema=SCHEMAS["card_txns"])
     return table.filter(F.col("state") == state).select(*read_table(spark, data_dir, "card_txns").columns)
 
 
 def compact_files(
-    spark: SparkSession, data_dir: str, target_bytes: int = 1 << 30, small_files: int = 64,
+    spark: SparkSession, data_dir: str, target_bytes: int = 1 << 30, small_bytes: int = 32 << 20,
     out_root: str | None = None,
 ) -> DataFrame:
-    """Land transactions as many small files, then compact them into files near the target.
+    """Land transactions as small files of about ``small_bytes``, then compact them into files near the target.
 
     The table is a catalog table; the compacted copy is written to its own folder and the
     table is pointed at it only after the write has finished.
     """
     root = out_root or run_dir(spark, "compact")
     small = f"{root}/small"
-    read_table(spark, data_dir, "card_txns").repartition(small_files).write.parquet(small)
+    txns = read_table(spark, data_dir, "card_txns")
+    txns.repartition(file_count(txns, small_bytes)).write.parquet(small)
     name = f"lakemill_txn_{root.rsplit('/', 1)[-1]}"
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{small}'")
     compacted = f"{root}/compacted"
@@ -116,17 +120,22 @@ def compact_files(
     return spark.table(name)
 
 
-def zorder_layout(spark: SparkSession, data_dir: str, files: int = 8, out_root: str | None = None) -> DataFrame:
-    """Rewrite transactions along a Z-curve over (custid, cat) into ``files`` files."""
+def zorder_layout(spark: SparkSession, data_dir: str, target_bytes: int = 256 << 20, out_root: str | None = None) -> DataFrame:
+    """Rewrite transactions along a Z-curve over (custid, cat) into files near ``target_bytes``."""
     path = f"{out_root or run_dir(spark, 'zorder')}/card_txns"
-    zorder(read_table(spark, data_dir, "card_txns"), ["custid", "cat"], files, path)
+    txns = read_table(spark, data_dir, "card_txns")
+    zorder(txns, ["custid", "cat"], file_count(txns, target_bytes), path, spread_by="txnid")
     return spark.read.parquet(path)
 
 
-def cluster_layout(spark: SparkSession, data_dir: str, files: int = 8, out_root: str | None = None) -> DataFrame:
-    """Rewrite transactions into files holding contiguous (state, city) ranges, no folders."""
+def cluster_layout(spark: SparkSession, data_dir: str, target_bytes: int = 256 << 20, out_root: str | None = None) -> DataFrame:
+    """Rewrite transactions into files holding contiguous (state, city) ranges, no folders.
+
+    The id comes last in the order, so that one large city may fill several files.
+    """
     path = f"{out_root or run_dir(spark, 'cluster')}/card_txns"
-    cluster(read_table(spark, data_dir, "card_txns"), ["state", "city"], files, path)
+    txns = read_table(spark, data_dir, "card_txns")
+    cluster(txns, ["state", "city", "txnid"], file_count(txns, target_bytes), path)
     return spark.read.parquet(path)
 
 

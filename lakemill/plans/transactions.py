@@ -77,20 +77,21 @@ def txn_nth_highest(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame
 def txn_spend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous, next and first purchase amount beside every transaction, per customer.
 
-    Order within a customer is ``txn_date`` (NULL first) then ``txnid``; the values two
-    rows away default to 0.
+    Order within a customer is ``txn_date`` (NULL first) then ``txnid``.  Where there is no
+    row two places away its amount is 0; a row that has no amount leaves it NULL.
     """
     t = with_txn_date(card_txns(spark, data_dir)).select(
-        "custid", "txnid", "txn_date", "amt", id_block().alias("id_block")
+        "custid", "txnid", "txn_date", "amt", id_block().alias("id_block"), F.struct("amt").alias("row")
     )
-    nb = neighbours(t, ["custid"], ["txn_date", "id_block"], ["txnid"], "amt")
+    nb = neighbours(t, ["custid"], ["txn_date", "id_block"], ["txnid"], "row")
+    two_away = lambda c: F.when(F.col(c).isNull(), F.lit(0).cast("float")).otherwise(F.col(f"{c}.amt"))
     return nb.select(
         "custid", "txnid", "txn_date", "amt",
-        F.col("prev1").alias("prev_amt"),
-        F.col("next1").alias("next_amt"),
-        F.coalesce(F.col("prev2"), F.lit(0).cast("float")).alias("prev2_amt"),
-        F.coalesce(F.col("next2"), F.lit(0).cast("float")).alias("next2_amt"),
-        F.col("first").alias("first_amt"),
+        F.col("prev1.amt").alias("prev_amt"),
+        F.col("next1.amt").alias("next_amt"),
+        two_away("prev2").alias("prev2_amt"),
+        two_away("next2").alias("next2_amt"),
+        F.col("first.amt").alias("first_amt"),
     )
 
 
@@ -216,7 +217,7 @@ SPEND_GAPS_SQL = f"""
 WITH t AS (SELECT custid, txnid, {_TXN_DATE} AS txn_date, amt FROM card_txns)
 SELECT custid, txnid, txn_date, amt,
   lag(amt) OVER w AS prev_amt, lead(amt) OVER w AS next_amt,
-  coalesce(lag(amt, 2) OVER w, 0) AS prev2_amt, coalesce(lead(amt, 2) OVER w, 0) AS next2_amt,
+  lag(amt, 2, 0::FLOAT) OVER w AS prev2_amt, lead(amt, 2, 0::FLOAT) OVER w AS next2_amt,
   first_value(amt) OVER w AS first_amt
 FROM t WINDOW w AS (PARTITION BY custid ORDER BY txn_date ASC NULLS FIRST, txnid)
 """

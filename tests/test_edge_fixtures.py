@@ -36,15 +36,15 @@ def cities(spark):
 
 
 def test_null_ladder(spark):
-    rows = [(1, "a", 3), (2, "b", None), (3, None, None), (None, None, None), (None, "e", 5), (6, None, 6)]
+    rows = [(None, None, None), (8, "k", 1), (None, "m", None), (9, "n", 2), (None, None, None), (None, "p", 4), (7, None, None)]
     df = spark.createDataFrame(rows, "id int, name string, age int")
     cols = ["id", "name", "age"]
     got = {r["policy"]: r["rows_kept"] for r in null_policy_counts(df, {
         "any": drop_nulls_rule(cols, "any"), "all": drop_nulls_rule(cols, "all"),
         "thresh2": drop_nulls_rule(cols, thresh=2)}).collect()}
-    assert got == {"any": 1, "all": 5, "thresh2": 4}
-    assert df.dropna(how="any").count() == 1 and df.dropna(how="all").count() == 5
-    assert df.dropna(thresh=2).count() == 4
+    assert got == {"any": 2, "all": 5, "thresh2": 3}
+    assert df.dropna(how="any").count() == 2 and df.dropna(how="all").count() == 5
+    assert df.dropna(thresh=2).count() == 3
 
 
 def test_join_counts(people, cities):
@@ -70,14 +70,14 @@ def test_duplicate_keys_multiply(spark, people, cities):
 
 
 def test_ties(spark):
-    rows = [("a", "d1", 29000, 30), ("b", "d1", 23000, 31), ("c", "d1", 23000, 32), ("d", "d1", 21000, 33),
-            ("e", "d2", 10, 1), ("f", "d2", 20, 2), ("g", "d2", 20, 3), ("h", "d3", 5, 4), ("i", "d3", None, 5)]
-    df = spark.createDataFrame(rows, "name string, dept string, salary int, age int")
+    rows = [("q", "north", 7), ("r", "north", 7), ("s", "north", 7), ("t", "north", 4), ("u", "north", 4), ("v", "north", 1),
+            ("w", "south", None), ("x", "south", None), ("y", "south", -3)]
+    df = spark.createDataFrame(rows, "name string, dept string, salary int")
     r = {x["name"]: x for x in rank_within(df, ["dept"], "salary", ["name"]).collect()}
-    assert [r[n]["rnk"] for n in "abcd"] == [1, 2, 2, 4]
-    assert [r[n]["drnk"] for n in "abcd"] == [1, 2, 2, 3]
-    assert [r[n]["rn"] for n in "abcd"] == [1, 2, 3, 4]
-    assert r["i"]["rnk"] == 2
+    assert [r[n]["rnk"] for n in "qrstuv"] == [1, 1, 1, 4, 4, 6]
+    assert [r[n]["drnk"] for n in "qrstuv"] == [1, 1, 1, 2, 2, 3]
+    assert [r[n]["rn"] for n in "qrstuv"] == [1, 2, 3, 4, 5, 6]
+    assert [r[n]["rnk"] for n in "ywx"] == [1, 2, 2]
 
 
 def test_sets(spark):

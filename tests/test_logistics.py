@@ -88,7 +88,7 @@ def test_medallion_rerun_replaces(spark, tmp_path):
 
 def test_conform_staff(spark):
     df = lg.logistics_conform_staff(spark, SMALL).drop("ingestion_timestamp")
-    assert_same_rows(df, lg.CONFORM_STAFF_SQL, SMALL)
+    assert_same_rows(df, lg.CONFORM_STAFF_SQL, SMALL, setup=number_words.register)
 
 
 def test_conform_shipments(spark):
@@ -115,3 +115,11 @@ def test_mask_name_options(spark):
     df = spark.createDataFrame([("Jo",), ("Zöthå Nira",), (None,)], "n string")
     got = df.select(mask_name(F.col("n")).alias("a"), mask_name(F.col("n"), keep_short=True).alias("b")).collect()
     assert [tuple(r) for r in got] == [("Jo****o", "Jo"), ("Zö****a", "Zö****a"), (None, None)]
+
+
+def test_conformed_staff_reads_worded_ids(spark):
+    # Made-up staff: one id in words and in digits, and two people without an id.
+    rows = [("one hundred and six", "Al", "B", "Driver", "forty two"), ("106", "Al", "B", "Driver", "41"), (None, "Cy", "D", "x", "30"), ("junk", "Ed", "F", "x", "30")]
+    df = spark.createDataFrame(rows, "shipment_id string, first_name string, last_name string, role string, age string")
+    out = lg.conform_staff(df.selectExpr("*", "'h' hub_location", "'v' vehicle_type", "'s' source")).collect()
+    assert sorted((r["shipment_id"] or 0, r["staff_first_name"], r["age"]) for r in out) == [(0, "Cy", 30), (0, "Ed", 30), (106, "Al", 42)]

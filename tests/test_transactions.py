@@ -48,6 +48,17 @@ def test_rank_with_small_id_blocks(spark):
     assert_same_rows(ranked.select("txnid", "cat", "amt", "rn", "rnk", "drnk"), t.RANK_IN_CATEGORY_SQL, SMALL)
 
 
+def test_spend_gaps_by_hand(spark, tmp_path):
+    # Made-up purchases; the second one has no amount.
+    rows = [(1, "01-05-2024", 9, 10.0), (2, "01-05-2024", 9, None), (3, "01-07-2024", 9, 30.0), (4, "02-01-2024", 9, 40.0), (5, None, 9, 5.0)]
+    spark.createDataFrame(rows, "txnid long, txndt string, custid long, amt float").write.parquet(str(tmp_path / "card_txns.parquet"))
+    got = {r["txnid"]: tuple(r)[4:] for r in t.txn_spend_gaps(spark, str(tmp_path)).collect()}
+    assert got == {
+        5: (None, 10.0, 0.0, None, 5.0), 1: (5.0, None, 0.0, 30.0, 5.0), 2: (10.0, 30.0, 5.0, 40.0, 5.0),
+        3: (None, 40.0, 10.0, 0.0, 5.0), 4: (30.0, None, None, 0.0, 5.0),
+    }
+
+
 def test_neighbours_with_small_id_blocks(spark):
     from pyspark.sql import functions as F
 
@@ -56,7 +67,6 @@ def test_neighbours_with_small_id_blocks(spark):
     txns = t.with_txn_date(t.card_txns(spark, SMALL)).select(
         "custid", "txnid", "txn_date", "amt", F.floor(F.col("txnid") / 5).alias("blk"))
     nb = neighbours(txns, ["custid"], ["txn_date", "blk"], ["txnid"], "amt")
-    out = nb.select("custid", "txnid", "txn_date", "amt", F.col("prev1").alias("prev_amt"),
-                    F.col("next1").alias("next_amt"), F.coalesce("prev2", F.lit(0.0).cast("float")).alias("p2"),
-                    F.coalesce("next2", F.lit(0.0).cast("float")).alias("n2"), F.col("first").alias("first_amt"))
-    assert_same_rows(out, t.SPEND_GAPS_SQL, SMALL, check_names=False)
+    out = nb.select("custid", "txnid", "txn_date", "amt", "prev1", "next1", "prev2", "next2", "first")
+    sql = t.SPEND_GAPS_SQL.replace(", 2, 0::FLOAT)", ", 2)")
+    assert_same_rows(out, sql, SMALL, check_names=False)
