@@ -192,6 +192,49 @@ def retail_year_revenue(spark: SparkSession, data_dir: str, year: int = 2022) ->
     return sales.agg(F.sum(_revenue()).alias("revenue"))
 
 
+def _amount():
+    """Revenue of a line; a missing price or quantity adds nothing."""
+    return F.coalesce(_revenue(), F.lit(0).cast("decimal(21,2)"))
+
+
+def retail_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers come back, by month of first purchase and months since then.
+
+    Sales are reduced to one row per customer and month before customers meet their cohort.
+    """
+    monthly = customer_sales(spark, data_dir).where("invoice_date IS NOT NULL").groupBy(
+        "customer_id", F.trunc("invoice_date", "month").alias("month")).agg(F.sum(_amount()).alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    months = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cells = monthly.withColumn("cohort_month", first).groupBy("cohort_month", months.cast("int").alias("months_since")).agg(
+        F.count("*").alias("active"), F.sum("revenue").cast("decimal(31,2)").alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+def retail_customer_360(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Every customer in the master with spending, tier, purchase dates and favourite category.
+
+    Sales are summed per customer and category first, so a customer's rows are combined
+    before any shuffle.  Of categories with equal revenue the first by name is the favourite.
+    """
+    sales = retail_load(spark, data_dir)
+    newest = sales.select(F.max("invoice_date")).scalar()
+    per_category = sales.where("customer_id IS NOT NULL").groupBy("customer_id", F.lower("category").alias("category")).agg(
+        F.count("*").alias("sales"), F.sum(_amount()).alias("revenue"), F.min("invoice_date").alias("first_date"), F.max("invoice_date").alias("last_date"))
+    best = F.min(F.when(F.col("category").isNotNull(), F.struct((-F.col("revenue")).alias("r"), "category")))
+    spent = per_category.groupBy("customer_id").agg(
+        F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"), F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"), best.alias("best"))
+    revenue = F.coalesce("revenue", F.lit(0)).cast("decimal(31,2)")
+    return _shoppers(spark, data_dir).join(spent, "customer_id", "left").select(
+        "customer_id", "gender", "payment_method", segment_age(F.coalesce("age", F.lit(0))).alias("age_group"),
+        F.coalesce("sales", F.lit(0)).cast("long").alias("sales"), revenue.alias("revenue"),
+        F.when(revenue >= 5000, "High").when(revenue >= 1000, "Mid").otherwise("Low").alias("tier"), "first_date", "last_date",
+        F.coalesce(F.datediff(newest, "last_date") > days, F.lit(False)).alias("is_winback"), F.col("best.category").alias("top_category"))
+
+
 def retail_mall_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopping mall and calendar month: revenue, quantity and distinct customers.
 

@@ -1,6 +1,7 @@
 import pytest
 
 from helpers import MEDIUM, SMALL, assert_same_rows
+from lakemill.plans import retail
 from lakemill.plans import retail as r
 
 CASES = [
@@ -41,3 +42,28 @@ def test_result_types(spark):
 
 def test_master_revenue_type(spark):
     assert dict(r.retail_master(spark, SMALL).dtypes)["total_revenue"] == "decimal(31,2)"
+
+
+def _made_up_shop(spark, root):
+    """Made-up shoppers and sales, worked out by hand in the tests below."""
+    spark.createDataFrame([("C1", "F", 30, "Cash"), ("C2", None, None, None), ("C3", "M", 70, "Cash")],
+                          "customer_id string, gender string, age int, payment_method string").write.parquet(f"{root}/shoppers.parquet")
+    rows = [("I1", "C1", "Toys", 2, 500.0, "05-01-2023"), ("I2", "C1", "BOOKS", 1, 1000.0, "20-03-2023"), ("I3", "C1", None, 1, 9000.0, None),
+            ("I4", "C2", "toys", None, 5.0, "31-01-2023"), ("I5", "C9", "toys", 1, 1.0, "30-06-2023"), ("I6", None, "toys", 1, 1.0, "01-01-2021")]
+    spark.createDataFrame(rows, "invoice_no string, customer_id string, category string, quantity int, price double, invoice_date string").selectExpr(
+        "invoice_no", "customer_id", "category", "quantity", "cast(price as decimal(10,2)) price", "invoice_date", "'m' shopping_mall").write.parquet(f"{root}/invoices.parquet")
+
+
+def test_cohorts_by_hand(spark, tmp_path):
+    _made_up_shop(spark, tmp_path)
+    got = sorted((r["months_since"], r["cohort_size"], r["active"], r["retention"], float(r["revenue"]))
+                 for r in retail.retail_cohort_retention(spark, str(tmp_path)).collect())
+    assert got == [(0, 2, 2, 1.0, 1000.0), (2, 2, 1, 0.5, 1000.0)]
+
+
+def test_customer_profiles_by_hand(spark, tmp_path):
+    _made_up_shop(spark, tmp_path)
+    got = {r["customer_id"]: (r["sales"], float(r["revenue"]), r["tier"], str(r["last_date"]), r["is_winback"], r["top_category"])
+           for r in retail.retail_customer_360(spark, str(tmp_path)).collect()}
+    assert got == {"C1": (3, 11000.0, "High", "2023-03-20", True, "books"), "C2": (1, 0.0, "Low", "2023-01-31", True, "toys"),
+                   "C3": (0, 0.0, "Low", "None", False, None)}

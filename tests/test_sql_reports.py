@@ -61,3 +61,17 @@ def test_ctas_rerun_replaces(spark, tmp_path):
     root = str(tmp_path / "ctas")
     first = sq.reviews_clone_subset_sql(spark, SMALL, out_root=root).count()
     assert sq.reviews_clone_subset_sql(spark, SMALL, out_root=root).count() == first
+
+
+def test_lane_distance(spark):
+    from lakemill.plans import sql_reports
+
+    sql_reports.register_distance(spark)
+    # A quarter of the equator, and the same place twice.
+    near = spark.sql("SELECT great_circle_km(0, 10, 0, 100) a, great_circle_km(51.5, 0.1, 51.5, 0.1) b").first()
+    assert abs(near["a"] - 10007.543) < 0.001 and near["b"] == 0
+    lanes = {(x["source_city"], x["destination_city"]): x for x in sql_reports.logistics_lane_distance(spark, SMALL).collect()}
+    assert len(lanes) > 10 and any(x["cost_per_km"] for x in lanes.values())
+    for (a, b), lane in lanes.items():
+        if (b, a) in lanes and lane["distance_km"] is not None:
+            assert abs(lane["distance_km"] - lanes[b, a]["distance_km"]) < 1e-6
