@@ -11,6 +11,9 @@ A repeat is a run of ``length`` words.  Only suffixes that may start one are wor
 3. Each group sorts its suffixes by doubling prefixes.  Suffixes of one rank at depth
    ``length`` lie below one deep node of the suffix tree: they are copies of one window.
    Its earliest document keeps it, and all later ones lose the words it covers.
+4. An anchor that too many stretches hold, such as that of a line found in every other
+   document, is too short a prefix for one group.  Its suffixes are split by all of their
+   first ``length`` words instead, and copies meet in an aggregation of any size.
 """
 
 from __future__ import annotations
@@ -63,23 +66,36 @@ def _all_stretches(length: int):
     return found
 
 
-def _cut(length: int):
-    """The words of each wanted stretch, if they still are those of its digest."""
+def _wanted_words(rows: pd.DataFrame, length: int) -> Iterator[tuple]:
+    """``(gram, digest, doc_id, words)`` of each wanted stretch, if its words still are those of its digest."""
+    for doc, text, wanted in zip(rows["doc_id"], rows["text"], rows["wanted"]):
+        words = _line(text).split()
+        for w in wanted:
+            part = b" ".join(words[w["at"] : w["at"] + w["windows"] + length - 1])
+            if xxhash.xxh3_64_intdigest(part) == w["digest"] % (1 << 64):
+                yield w["gram"], w["digest"], doc, part
+
 
+def _cut(length: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            out = []
-            for doc, text, wanted in zip(rows["doc_id"], rows["text"], rows["wanted"]):
-                words = _line(text).split()
-                for w in wanted:
-                    part = b" ".join(words[w["at"] : w["at"] + w["windows"] + length - 1])
-                    if xxhash.xxh3_64_intdigest(part) == w["digest"] % (1 << 64):
-                        out.append((w["gram"], w["digest"], doc, part))
-            yield pd.DataFrame(out, columns=["gram", "digest", "doc_id", "words"])
+            yield pd.DataFrame(_wanted_words(rows, length), columns=["gram", "digest", "doc_id", "words"])
 
     return cut
 
 
+def _window_hashes(length: int):
+    """A hash of each window of the wanted stretches."""
+
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = ((gram, digest, doc, rolling.grams(rolling.words(words)[2], length).view(np.int64))
+                     for gram, digest, doc, words in _wanted_words(rows, length))
+            yield pd.DataFrame(found, columns=["gram", "digest", "doc_id", "hashes"])
+
+    return hashes
+
+
 def window_ranks(words: np.ndarray, length: int) -> np.ndarray:
     """For each position the rank of the suffix's first ``length`` words; equal ranks, equal words."""
     ranks, n = words, 1
@@ -109,21 +125,41 @@ def _earliest(length: int):
     return earliest
 
 
+def _with_wanted(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The documents that stretches are to be read from, with a list of these."""
+    return docs.join(distinct.groupBy("f.doc_id").agg(
+        F.collect_list(F.struct("gram", "digest", "f.at", "f.windows")).alias("wanted")), "doc_id")
+
+
+def _earliest_by_hash(docs: DataFrame, distinct: DataFrame, length: int) -> DataFrame:
+    """As ``_earliest``, for anchors with any number of stretches."""
+    windows = stored(
+        _with_wanted(docs, distinct).mapInPandas(_window_hashes(length), "gram long, digest long, doc_id long, hashes array<long>")
+        .select("gram", "digest", "doc_id", F.posexplode("hashes").alias("i", "window")), "substrings")
+    first = windows.groupBy("gram", "window").agg(F.min("doc_id").alias("first"))
+    listed = F.array_sort(F.collect_list(F.struct("i", "first")))
+    return windows.join(first, ["gram", "window"]).groupBy("gram", "digest").agg(listed.alias("f")).select(
+        "gram", "digest", F.col("f.first").alias("earliest"))
+
+
 def repeated_windows(docs: DataFrame, length: int = LENGTH, stretches_per_group: int = 10_000) -> DataFrame:
     """``(doc_id, starts)``: word positions at which a window starts that a smaller ``doc_id`` holds too."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     everywhere = stored(docs.mapInPandas(
         _all_stretches(length), "doc_id long, at int, windows int, gram long, digest long"), "substrings")
     # Stored first, so that the join may split a gram that very many documents hold.
-    shared = stored(everywhere.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram"), "substrings")
+    shared = stored(everywhere.groupBy("gram").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), (F.count("*") > stretches_per_group).alias("common"),
+    ).where("a < b").select("gram", "common"), "substrings")
     open_ = stored(everywhere.join(shared, "gram"), "substrings")
-    distinct = open_.groupBy("gram", "digest").agg(F.min(F.struct("doc_id", "at", "windows")).alias("f"))
-    wanted = distinct.groupBy("f.doc_id").agg(F.collect_list(F.struct("gram", "digest", "f.at", "f.windows")).alias("wanted"))
+    distinct = open_.groupBy("gram", "digest", "common").agg(F.min(F.struct("doc_id", "at", "windows")).alias("f"))
     groups = max(1, open_.count() // stretches_per_group)
     trees = (
-        docs.join(wanted, "doc_id").mapInPandas(_cut(length), "gram long, digest long, doc_id long, words binary")
+        _with_wanted(docs, distinct.where("NOT common")).mapInPandas(_cut(length), "gram long, digest long, doc_id long, words binary")
         .groupBy(spread("gram", groups).alias("group")).applyInPandas(_earliest(length), "gram long, digest long, earliest array<long>")
     )
+    if not shared.where("common").isEmpty():
+        trees = trees.union(_earliest_by_hash(docs, distinct.where("common"), length))
     later = F.filter(F.transform("earliest", lambda d, i: F.when(d < F.col("doc_id"), F.col("at") + i)), lambda i: i.isNotNull())
     found = open_.join(trees, ["gram", "digest"]).select("doc_id", later.alias("starts")).where(F.size("starts") > 0)
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from lakemill.llm.substrings import without_repeats
+from lakemill.llm.substrings import repeated_windows, without_repeats
 
 
 def brute(rows, length):
@@ -40,3 +40,14 @@ def test_rows_without_an_id_and_repeated_rows_stay(spark):
     found = sorted((x.doc_id or 0, x.n_removed) for x in without_repeats(docs).collect())
     assert found == [(0, 0), (4, 0), (4, 0), (5, 60)]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_line_in_every_document_is_split_by_longer_prefixes(spark):
+    r = random.Random(3)
+    make = lambda n: " ".join(r.choices([f"w{i}" for i in range(500)], k=n))
+    line, passage = make(14), make(24)
+    rows = [(i, " ".join([make(r.randint(0, 30)), passage if i % 3 == 0 else line, make(r.randint(0, 30))])) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    starts = lambda n: {x.doc_id: sorted(x.starts) for x in repeated_windows(docs, 20, stretches_per_group=n).collect()}
+    assert starts(5) == starts(10_000) != {}
+    assert {i for i in starts(5)} == set(range(3, 90, 3))
