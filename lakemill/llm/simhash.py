@@ -4,10 +4,12 @@ Two fingerprints differ in at most 2r bits exactly when some value lies within r
 both.  So every fingerprint emits all values within r bits, and fingerprints that emit the
 same value are linked.  The values are shuffled by their leading bits: one row stands for
 all values of a fingerprint that share these bits, and the task that gets it lists them.
+Where near copies crowd one prefix, it is made longer until each task has few of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, repeat
 from math import comb
 
@@ -23,7 +25,7 @@ from lakemill.sources.tables import read_table
 
 SEED = 42
 PIECE = 1 << 18  # shingles hashed at a time, so that a very long text needs little memory
-GROUP = 1 << 15  # fingerprints a task gets for one prefix, on average
+GROUP = 1 << 15  # fingerprints a task gets for one prefix
 LISTED = 1 << 22  # values listed at a time
 
 
@@ -108,22 +110,39 @@ def _links(bits: int, radius: int):
     return links
 
 
-def near_links(prints: DataFrame, radius: int) -> DataFrame:
+def _longer(sent: DataFrame, bits: int, most: int) -> DataFrame:
+    """The same values by prefixes of ``bits`` bits, three more than before."""
+    longer = sent.select((F.col("prefix") * 8 + F.explode(F.sequence(F.lit(0), F.lit(7)))).alias("prefix"), "fp")
+    return longer.where(F.bit_count(F.shiftrightunsigned("fp", 64 - bits).bitwiseXOR(F.col("prefix"))) <= most)
+
+
+def near_links(prints: DataFrame, radius: int, group: int = GROUP) -> DataFrame:
     """Links ``(a, b)`` that join all fingerprints at ``radius`` or fewer differing bits.
 
     ``prints`` has one long column of distinct fingerprints.  Rather than every pair, a
     chain of links joins those that share a value: any two of them are within ``radius``.
+    A prefix has about ``group`` fingerprints; one with over eight times as many is made longer.
     """
     if radius % 2:
         raise ValueError("the radius must be even")
     count, bits = max(prints.count(), 1), 6
-    while count * _ball(bits, radius // 2) / 2**bits > GROUP and bits < 40:
+    while count * _ball(bits, radius // 2) / 2**bits > group and bits < 40:
         bits += 1
     flips = F.array(*[F.lit(m).cast("long") for m in _flips(bits, radius // 2)])
     fp = F.col(prints.columns[0])
     sent = prints.select(fp.alias("fp"), F.explode(flips).alias("flip")).select(
         F.shiftrightunsigned("fp", 64 - bits).bitwiseXOR(F.col("flip")).alias("prefix"), "fp")
-    return sent.groupBy("prefix").applyInPandas(_links(bits, radius), "a long, b long")
+    found = []
+    while True:
+        crowded = sent.groupBy("prefix").count().where(F.col("count") > 8 * group).select("prefix")
+        crowded = stored(crowded, "simhash")
+        last = bits > 58 or crowded.isEmpty()  # longer prefixes have few fingerprints each
+        rest = sent if last else sent.join(crowded, "prefix", "left_anti")
+        found.append(rest.groupBy("prefix").applyInPandas(_links(bits, radius), "a long, b long"))
+        if last:
+            return reduce(DataFrame.union, found)
+        bits += 3
+        sent = stored(_longer(sent.join(crowded, "prefix", "left_semi"), bits, radius // 2), "simhash")
 
 
 def near_groups(docs: DataFrame, words: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

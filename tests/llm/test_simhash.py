@@ -1,5 +1,6 @@
 import random
 
+import pytest
 import xxhash
 
 from lakemill.llm.components import components
@@ -20,7 +21,8 @@ def groups(nodes, near):
     return root
 
 
-def test_links_join_all_fingerprints_within_the_radius(spark):
+@pytest.mark.parametrize("group", [1 << 15, 8])
+def test_links_join_all_fingerprints_within_the_radius(spark, group):
     r = random.Random(1)
     prints = {r.getrandbits(64) for _ in range(60)}
     for f in list(prints)[:25]:
@@ -28,8 +30,9 @@ def test_links_join_all_fingerprints_within_the_radius(spark):
             for bit in r.sample(range(64), r.randint(1, 6)):
                 f ^= 1 << bit
             prints.add(f)
+    prints |= {r.getrandbits(50) << 14} | {(0xABCDE << 44) + r.getrandbits(14) for _ in range(120)}  # these crowd one prefix
     signed = [f - (1 << 64) if f >> 63 else f for f in prints]
-    found = components(near_links(spark.createDataFrame([(f,) for f in signed], "fp long"), 4))
+    found = components(near_links(spark.createDataFrame([(f,) for f in signed], "fp long"), 4, group))
     root = {f: f for f in signed} | {x.node: x.root for x in found.collect()}
     expected = groups(signed, lambda a, b: bin((a ^ b) & (2**64 - 1)).count("1") <= 4)
     assert root == expected and len(set(root.values())) < len(root)
