@@ -112,7 +112,7 @@ def _links(bits: int, radius: int):
 
 def _longer(sent: DataFrame, bits: int, most: int) -> DataFrame:
     """The same values by prefixes of ``bits`` bits, three more than before."""
-    longer = sent.select((F.col("prefix") * 8 + F.explode(F.sequence(F.lit(0), F.lit(7)))).alias("prefix"), "fp")
+    longer = sent.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.col("prefix") * 8 + i)).alias("prefix"), "fp")
     return longer.where(F.bit_count(F.shiftrightunsigned("fp", 64 - bits).bitwiseXOR(F.col("prefix"))) <= most)
 
 
