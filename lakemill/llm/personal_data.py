@@ -31,6 +31,7 @@ SIGN = {"email": "@", "ip": ".", "phone": "+"}
 BASE = ("email", "ip", "card", "phone")
 NAMED = r"(?i)(?:password|passwd|secret|token|key)\s*[=:]\s*[\"']?$"
 CONTEXT = 24
+PART = 500  # matches listed at a time: a list is copied for each match added to it
 FEATURES = {
     "length": lambda s: F.length(s["value"]),
     "digits": lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", "")) / F.length(s["value"]),
@@ -69,8 +70,15 @@ def _matches(text: Column, kind: str) -> Column:
                         before.alias("before"), _valid(kind, x["value"], before).alias("valid"))
         return F.when(x["value"].isNull(), a).otherwise(F.struct(end.alias("at"), F.concat(a["spans"], F.array(span)).cast(SPAN).alias("spans")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    found = F.aggregate(both, start, step, lambda a: a["spans"])
+    def append(a: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: s.withField("start", s["start"] + a["at"]).withField("end", s["end"] + a["at"]))
+        return F.struct((a["at"] + part["at"]).alias("at"), F.concat(a["parts"], F.array(moved)).cast(f"array<{SPAN}>").alias("parts"))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    parts = lambda b: F.transform(F.sequence(F.lit(1), F.size(b), F.lit(PART)), lambda i: F.aggregate(F.slice(b, i, PART), none, step))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+    # As the one entry of a list, the matches are searched for once, not for each part.
+    found = F.get(F.transform(F.array(both), lambda b: F.aggregate(parts(b), start, append, lambda a: F.flatten(a["parts"]))), 0)
     return F.when(text.contains(SIGN[kind]) if kind in SIGN else text.rlike("[0-9]"), found).otherwise(F.array().cast(SPAN))
 
 
