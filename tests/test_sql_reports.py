@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from helpers import SMALL, assert_same_rows, rows_of
 from lakemill.functions import udfs
-from lakemill.plans import employees, quality, retail, roster
+from lakemill.plans import employees, logistics, quality, retail, roster
 from lakemill.plans import reviews as rv
 from lakemill.plans import sql_reports as sq
 
@@ -75,3 +75,19 @@ def test_lane_distance(spark):
     for (a, b), lane in lanes.items():
         if (b, a) in lanes and lane["distance_km"] is not None:
             assert abs(lane["distance_km"] - lanes[b, a]["distance_km"]) < 1e-6
+
+
+def test_hub_vehicle_costs_count_a_shipment_once_per_hub_and_vehicle(spark):
+    staff = {(x.shipment_id, x.hub_location, x.vehicle_type)
+             for x in logistics.silver_staff(spark, SMALL).where("source = 'system2' AND shipment_id IS NOT NULL").collect()}
+    costs = {x.shipment_id: x.shipment_cost for x in logistics.silver_shipments(spark, SMALL).collect()}
+    expected = {}
+    for i, hub, vehicle in staff:
+        if i in costs:
+            for key in ((hub, vehicle, 0), (hub, None, 1), (None, None, 2)):
+                known = expected.setdefault(key, [])
+                known += [costs[i]] if costs[i] is not None else []
+    found = {(x.hub_location, x.vehicle_type, x.level): x.total_cost for x in sq.logistics_hub_vehicle_cost(spark, SMALL).collect()}
+    assert found.keys() == expected.keys() and len(found) > 3
+    for key, values in expected.items():
+        assert found[key] == (pytest.approx(sum(values)) if values else None)
