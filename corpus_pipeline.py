@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.llm.common import stored
 from lakemill.llm.mixing import training_order
-from lakemill.llm.packing import packed_pieces
+from lakemill.llm.packing import pack, read_vocabulary
 from lakemill.llm.personal_data import redacted
 from lakemill.llm.simhash import first_of_groups
 from lakemill.llm.toxicity import trained_scores
@@ -40,7 +40,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packed_pieces(docs)
+    return pack(docs, read_vocabulary())
 
 
 STAGES = [
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; returns the packed pieces."""
+    """All stages over the documents of a folder; returns the packed pieces with their token ids."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")

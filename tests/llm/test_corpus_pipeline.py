@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from helpers import SMALL
 
@@ -8,4 +10,7 @@ def test_stages_keep_columns_and_pack_every_document(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, SMALL)
         assert docs.columns == columns, name
-    assert corpus_pipeline.run(spark, SMALL).where("start = 0").count() == docs.count() > before / 2
+    packed = corpus_pipeline.run(spark, SMALL)
+    assert packed.where("start = 0").count() == docs.count() > before / 2
+    held, tokens = packed.select(F.sum(F.octet_length("ids") / 4), F.sum(F.when(F.col("start") == 0, F.col("doc_tokens")))).first()
+    assert held == tokens > 0
