@@ -97,24 +97,30 @@ def _tree(node, values: list[Column]) -> Column:
         _tree(node.rightChild(), values))
 
 
-def fit(docs: DataFrame, max_docs: int = 20_000, precision: float = 0.98):
-    """``(model, threshold)``, or None if the sample has proposals of one sort only.
+def fit(found: DataFrame, max_rows: int = 10_000, precision: float = 0.98):
+    """``(model, threshold)``, or None if all proposals to learn from are of one sort.
 
-    The sample is about ``max_docs`` documents with small hashes of their id; a quarter of
-    its proposals set the threshold, the lowest at which ``precision`` of those above it are right.
+    ``found`` has the ``doc_id`` and proposed ``spans`` of all documents.  About ``max_rows``
+    proposals of each kind, valid and not, are learnt from, so that rare ones count.  A quarter
+    of all values is kept apart.  The secrets among them set the threshold, the lowest at which
+    ``precision`` of those above it are valid.
     """
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1))) < max_docs
-    rows = docs.where(share).select(F.explode(proposals(F.col("text"))).alias("s"))
-    rows = stored(rows.select(*[f(F.col("s")).cast("double").alias(n) for n, f in FEATURES.items()],
-                              F.col("s.valid").cast("double").alias("label"), (F.pmod(F.xxhash64("s"), F.lit(4)) == 0).alias("apart")), "personal")
-    if rows.where("NOT apart").select("label").distinct().count() < 2:
+    rows = found.select("doc_id", F.explode("spans").alias("s")).select(
+        *[f(F.col("s")).cast("double").alias(n) for n, f in FEATURES.items()], F.col("s.kind").alias("kind"), F.col("s.valid").cast("double").alias("label"),
+        (F.pmod(F.xxhash64("s"), F.lit(4)) == 0).alias("apart"), F.xxhash64("doc_id", "s").alias("draw"))
+    sorts = rows.where("NOT apart").groupBy("kind", "label").count().collect()
+    if len({x.label for x in sorts}) < 2:
         return None
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(ready.where("NOT apart"))
+    drawn = F.lit(False)
+    for x in sorts:
+        drawn |= (F.col("kind") == x.kind) & (F.col("label") == x.label) & (F.pmod("draw", F.lit(x["count"])) < max_rows)
+    sample = stored(rows.where(~F.col("apart") & drawn), "personal")
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample))
     score = F.round(_score(model, [F.col(n) for n in FEATURES]), 2).alias("score")
     above = right = 0
     threshold = 1.01
-    for r in sorted(rows.where("apart").groupBy(score).agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect(), reverse=True):
+    secrets = rows.where(F.col("apart") & ~F.col("kind").isin(*BASE))
+    for r in sorted(secrets.groupBy(score).agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect(), reverse=True):
         above, right = above + r.n, right + r.right
         if r.score >= 0.5 and right >= precision * above:
             threshold = r.score
@@ -127,14 +133,14 @@ def _score(model: GBTClassificationModel, values: list[Column]) -> Column:
 
 
 def chosen(spans: Column, fitted) -> Column:
-    """The proposals to redact: all valid ones of the base kinds, and secrets the model is sure of."""
+    """The proposals to redact: all valid ones, and further secrets the model is sure of."""
+    valid = F.filter(spans, lambda s: s["valid"])
     if fitted is None:
-        return F.filter(spans, lambda s: s["valid"])
+        return valid
     model, threshold = fitted
-    base = F.filter(spans, lambda s: s["valid"] & s["kind"].isin(*BASE))
-    more = F.filter(spans, lambda s: ~s["kind"].isin(*BASE) & (
-        F.round(_score(model, [f(s).cast("double") for f in FEATURES.values()]), 2) >= threshold))
-    return F.concat(base, F.filter(more, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+    sure = lambda s: F.round(_score(model, [f(s).cast("double") for f in FEATURES.values()]), 2) >= threshold
+    apart = lambda s: ~F.exists(valid, lambda v: (v["start"] < s["end"]) & (s["start"] < v["end"]))
+    return F.filter(spans, lambda s: s["valid"] | (~s["kind"].isin(*BASE) & sure(s) & apart(s)))
 
 
 def redacted(docs: DataFrame) -> DataFrame:
@@ -146,7 +152,8 @@ def redacted(docs: DataFrame) -> DataFrame:
             F.struct(s["end"].alias("at"), F.concat(a["out"], gap, F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("out")))
 
     rest = lambda a: F.concat(a["out"], F.substr(F.col("doc.text"), a["at"] + 1))
-    rows = docs.select(F.struct("*").alias("doc"), chosen(proposals(F.col("text")), fit(docs)).alias("spans"))
+    fitted = fit(stored(docs.select("doc_id", proposals(F.col("text")).alias("spans")), "personal"))
+    rows = docs.select(F.struct("*").alias("doc"), chosen(proposals(F.col("text")), fitted).alias("spans"))
     order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     text = F.aggregate(order, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
     return rows.select(F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(text).alias("new"), "doc").select(
@@ -156,7 +163,8 @@ def redacted(docs: DataFrame) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document; a NULL text has none."""
     docs = read_table(spark, data_dir, "documents")
-    found = stored(docs.select("doc_id", proposals(F.col("text")).alias("spans")), "personal").select("doc_id", chosen(F.col("spans"), fit(docs)).alias("spans"))
+    found = stored(docs.select("doc_id", proposals(F.col("text")).alias("spans")), "personal")
+    found = found.select("doc_id", chosen(F.col("spans"), fit(found)).alias("spans"))
     of = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in BASE],
