@@ -37,25 +37,31 @@ def trigrams(text: str | None) -> np.ndarray:
     return (rolling.grams(codes, 3) >> np.uint64(64 - BITS)).astype(np.int64) if len(codes) > 2 else np.zeros(0, np.int64)
 
 
-def fit(docs: DataFrame, max_rows: int = 4000) -> tuple[list[str], np.ndarray]:
-    """``(languages, log likelihood of each trigram by language)`` from at most ``max_rows`` rows with a ``lang``."""
-    known = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    ids = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).distinct()
+def fit(docs: DataFrame, rows_per_language: int = 2000) -> tuple[list[str], np.ndarray]:
+    """``(languages, log likelihood of each trigram by language)``.
+
+    Every language that any row with a text has is known, however rare; about
+    ``rows_per_language`` rows of each are learnt from.
+    """
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.col("size")) < rows_per_language
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         grams = np.concatenate([trigrams(t) for t in rows["text"]])
         seen = np.bincount(grams, minlength=1 << BITS)
         return pd.DataFrame({"lang": [key[0]], "seen": [seen]})
 
-    rows = known.select("doc_id", "lang", "text").join(F.broadcast(ids), "doc_id").groupBy("lang").applyInPandas(
+    rows = known.join(F.broadcast(sizes), "lang").where(drawn).groupBy("lang").applyInPandas(
         count, "lang string, seen array<long>").orderBy("lang").collect()
     seen = np.array([r.seen for r in rows], dtype=float).reshape(len(rows), 1 << BITS) + 0.5
     return [r.lang for r in rows], np.log(seen / seen.sum(axis=1, keepdims=True))
 
 
 def _counts(df: DataFrame, key: str, n: int) -> DataFrame:
-    """Pages per suggested language, for each value of ``key``."""
+    """Pages per suggested language, and in all, for each value of ``key``."""
     return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"{key}_")).agg(
+        F.count("guess").alias(f"{key}_all"),
         F.array(*[F.count_if(F.col("guess") == i) for i in range(n)]).alias(f"{key}_n"))
 
 
@@ -87,7 +93,7 @@ def identify(pages: DataFrame, languages: list[str], table: np.ndarray) -> DataF
         return F.coalesce(F.get(f"{key}_n", F.lit(i)) - (F.col("guess") == i).cast("int"), F.lit(0))
 
     def smoothed(key: str, i: int, above: Column) -> Column:
-        return (others(key, i) + WEIGHT * above) / (sum((others(key, j) for j in range(n)), F.lit(0)) + WEIGHT)
+        return (others(key, i) + WEIGHT * above) / (F.coalesce(F.col(f"{key}_all") - 1, F.lit(0)) + WEIGHT)
 
     def log_posterior(i: int) -> Column:
         place = smoothed("host", i, smoothed("domain", i, F.lit(prior[i])))

@@ -24,3 +24,12 @@ def test_evidence_is_combined(spark):
     assert [found[i].language for i in (120, 121, 123, 124)] == ["xa", "yb", "yb", "xa"]
     assert 0.5 <= found[122].probability <= 1
     assert identify(pages.limit(0), languages, table).count() == 0
+
+
+def test_a_rare_language_is_known(spark):
+    # Both languages are made up for the test.
+    rows = [(i, f"abc bca cab {i}", "xa") for i in range(3000)] + [(5000, "stu uts tus", "yb")]
+    languages, table = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)
+    assert languages == ["xa", "yb"]
+    pages = spark.createDataFrame([(1, None, '<html lang="yb">stu uts tus stu uts')], "page_id long, url string, html string")
+    assert [(x.language, x.declared) for x in identify(pages, languages, table).collect()] == [("yb", "yb")]
