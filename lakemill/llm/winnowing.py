@@ -71,8 +71,15 @@ def with_next(docs: DataFrame, rows_per_block: int = 2000) -> DataFrame:
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(FIRST)).cast("long").alias("at"))
     blocks = max(1, docs.count() // rows_per_block)
     cuts = rows.approxQuantile("at", [i / blocks for i in range(blocks)], 0.2 / blocks)
-    least = rows.agg(F.min("at")).first()[0]
-    first = np.array(sorted({*map(int, cuts), least}) if least is not None else [0], dtype=np.int64)
+    cuts = np.array(sorted({min(int(c), (1 << 63) - 1) for c in cuts}), dtype=np.int64)
+
+    @F.pandas_udf("int")
+    def part(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy(), side="right"))
+
+    # Quantiles are doubles, which round large ids; a block begins at the least id that it really has.
+    least = rows.groupBy(part("at")).agg(F.min("at").alias("at")).collect()
+    first = np.array(sorted(x["at"] for x in least) or [0], dtype=np.int64)
 
     @F.pandas_udf("array<int>")
     def block(ids: pd.Series) -> pd.Series:

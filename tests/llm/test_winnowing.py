@@ -54,6 +54,13 @@ def test_each_document_meets_the_next(spark):
         assert x.near_next == likeness(winnow(text)[1], winnow(after)[1])
 
 
+def test_large_ids_lose_no_document(spark):
+    r = random.Random(9)
+    ids = sorted({r.randrange(-(1 << 63), 1 << 63) for _ in range(100)} | {(1 << 63) - 1})
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    assert sorted(x.doc_id for x in revisions(docs, rows_per_block=7).collect()) == ids
+
+
 def test_repeated_missing_and_no_ids(spark):
     rows = [(4, "same"), (4, "same"), (None, "x"), (None, None), (4, "more")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
