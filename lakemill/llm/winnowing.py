@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from lakemill.llm import rolling
 from lakemill.sources.tables import read_table
 
-K = 16
-WINDOW = 32
+# Small, so that a short text has several hashes: 11 shared characters are always found.
+K = 8
+WINDOW = 4
 PIECE = 1 << 18  # windows handled at a time, so that a very long text needs little memory
 FIRST = -(1 << 63)  # rows without an id come first
 LOW = np.uint64(0xFFFFFFFF)

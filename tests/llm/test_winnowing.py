@@ -38,6 +38,13 @@ def test_shared_passage_gives_a_shared_hash():
     assert likeness(winnow("")[1], winnow(None)[1]) == 1.0
 
 
+def test_short_texts_are_like_their_edited_copies():
+    r = random.Random(10)
+    for n in range(15, 64):
+        text = "".join(r.choices("abcdefgh ", k=n))
+        assert likeness(winnow(text)[1], winnow(text[: n - n // 4] + "z" * (n // 4))[1]) > 0
+
+
 def test_each_document_meets_the_next(spark):
     r = random.Random(8)
     texts = {i * 3: "".join(r.choices("abcde ", k=r.randint(0, 200))) for i in range(60)}
