@@ -1,6 +1,6 @@
-"""Removal of long passages that an earlier document already holds, with suffix trees.
+"""Removal of long passages that an earlier document already holds, by ranked suffixes.
 
-A repeat is a run of ``length`` words.  Only suffixes that may start one are worth a tree:
+A repeat is a run of ``length`` words.  Only suffixes that may start one are ranked:
 
 1. Of the short word runs (grams) inside each window of ``length`` words, the one with the
    smallest hash is its anchor.  Equal windows have equal anchors, so windows whose anchor
@@ -8,8 +8,8 @@ A repeat is a run of ``length`` words.  Only suffixes that may start one are wor
 2. The other windows go to the group of their anchor, neighbours with one anchor together
    as one stretch of text, and equal stretches once.  An anchor is the prefix that all
    suffixes cut at it begin with, so no repeat is split between groups.
-3. Each group sorts its suffixes by doubling prefixes.  Suffixes of one rank at depth
-   ``length`` lie below one deep node of the suffix tree: they are copies of one window.
+3. Each group ranks its suffixes by doubling prefixes, up to their first ``length`` words.
+   No tree is built: suffixes of one rank are copies of one window.
    Its earliest document keeps it, and all later ones lose the words it covers.
 4. An anchor that too many stretches hold, such as that of a line found in every other
    document, is too short a prefix for one group.  Its suffixes are split by all of their
