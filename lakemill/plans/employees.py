@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.functions.dates import parse_dmy_slash
+from lakemill.operators.hierarchy import tree_totals
 from lakemill.operators.windows import rank_within
 from lakemill.sources.tables import read_table
 
@@ -47,6 +48,31 @@ def employee_dob_render(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def employee_org_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level and top manager of every employee, with the size and salary cost of all below.
+
+    Employees who manage each other in a circle, and everyone below them, have no level.
+    """
+    staff = employees(spark, data_dir)
+    tree = tree_totals(staff, "eid", "mid", "salary")
+    return staff.select("eid", "ename").join(tree, "eid").select(
+        "eid", "ename", "level", F.col("root").alias("top_eid"), F.col("below").alias("team_size"),
+        F.col("value_below").alias("team_salary"))
+
+
+ORG_CHART_SQL = """
+WITH RECURSIVE below AS (
+  SELECT m.eid AS top, e.eid AS eid FROM employees e JOIN employees m ON e.mid = m.eid
+  UNION SELECT b.top, e.eid FROM below b JOIN employees e ON e.mid = b.eid),
+teams AS (SELECT top, count(*) AS n, sum(coalesce(salary, 0)) AS pay
+          FROM below b JOIN employees e ON b.eid = e.eid WHERE b.top <> b.eid GROUP BY top),
+levels AS (
+  SELECT eid, 1 AS level, eid AS top FROM employees WHERE mid IS NULL OR mid NOT IN (SELECT eid FROM employees)
+  UNION ALL SELECT e.eid, l.level + 1, l.top FROM levels l JOIN employees e ON e.mid = l.eid)
+SELECT e.eid, e.ename, l.level, l.top AS top_eid, coalesce(t.n, 0) AS team_size, coalesce(t.pay, 0)::BIGINT AS team_salary
+FROM employees e LEFT JOIN levels l ON e.eid = l.eid LEFT JOIN teams t ON e.eid = t.top
+"""
+
 HIERARCHY_SQL = """
 SELECT e.eid, e.ename, e.dept, e.mid, coalesce(m.ename, 'level-1') AS manager_name
 FROM employees e LEFT JOIN employees m ON e.mid = m.eid
