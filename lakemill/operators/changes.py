@@ -85,12 +85,12 @@ def retention_split(
     return j.withColumn("__purge", purge).drop("__k", "__last")
 
 
-def restore_rows(old: DataFrame, new: DataFrame, key: str, payload: list[str]) -> DataFrame:
+def restore_rows(old: DataFrame, new: DataFrame, key: str, payload: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Compensating changes that turn state ``new`` back into state ``old``.
 
-    One row per key whose rows differ (NULL equal to NULL): DELETE (NULL payload) when
-    the key is absent from ``old``, INSERT when absent from ``new``, else UPDATE, both
-    carrying ``old``'s payload.
+    One row per key whose rows differ (NULL equal to NULL): DELETE when the key is absent
+    from ``old``, INSERT when absent from ``new``, else UPDATE, both carrying ``old``'s payload.
+    A DELETE has a NULL payload but for the ``keep`` columns, which are those of the removed row.
     """
     o = old.select(F.col(key).alias("__ok"), *[F.col(c).alias(f"__o_{c}") for c in payload])
     n = new.select(F.col(key).alias("__nk"), *[F.col(c).alias(f"__n_{c}") for c in payload])
@@ -98,11 +98,12 @@ def restore_rows(old: DataFrame, new: DataFrame, key: str, payload: list[str]) -
     same = F.lit(True)
     for c in payload:
         same = same & F.col(f"__o_{c}").eqNullSafe(F.col(f"__n_{c}"))
-    differs = F.col("__ok").isNull() | F.col("__nk").isNull() | ~same
-    op = F.when(F.col("__ok").isNull(), "DELETE").when(F.col("__nk").isNull(), "INSERT").otherwise("UPDATE")
+    gone = F.col("__ok").isNull()
+    differs = gone | F.col("__nk").isNull() | ~same
+    op = F.when(gone, "DELETE").when(F.col("__nk").isNull(), "INSERT").otherwise("UPDATE")
     return j.filter(differs).select(
         F.coalesce("__ok", "__nk").alias(key), op.alias("op"),
-        *[F.col(f"__o_{c}").alias(c) for c in payload],
+        *[(F.when(gone, F.col(f"__n_{c}")).otherwise(F.col(f"__o_{c}")) if c in keep else F.col(f"__o_{c}")).alias(c) for c in payload],
     )
 
 

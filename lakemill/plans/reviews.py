@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemill.config import run_dir
 from lakemill.operators.changes import merge, merge_counts_observed
+from lakemill.operators.versions import CHANGE, TableVersions
 from lakemill.sources.files import write_parquet
 from lakemill.sources.tables import read_table
 
@@ -103,21 +104,47 @@ def constraint_violations(batch: DataFrame) -> DataFrame:
     ).alias("constraint_name", "violations"))
 
 
-def reviews_check_constraints(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Check the batch against the table constraints; append it only if nothing breaks.
+def append_checked(table: TableVersions, batch: DataFrame) -> tuple[DataFrame, bool]:
+    """Append ``batch`` to a table only if no row breaks a constraint; returns the report and the decision.
 
     The three violation counts (one small aggregate) are the only values brought to the
-    driver; an accepted batch is written beside the table's files, a rejected one nowhere.
+    driver.  A rejected batch leaves the table at the version it had.
     """
-    batch = updates(spark, data_dir)
     counts = constraint_violations(batch).collect()
     accepted = all(r["violations"] == 0 for r in counts)
     if accepted:
-        write_parquet(batch, f"{out_root or run_dir(spark, 'reviews')}/accepted")
-    return spark.createDataFrame(
+        table.append(batch)
+    report = batch.sparkSession.createDataFrame(
         [(r["constraint_name"], r["violations"], accepted) for r in counts],
         "constraint_name string, violations bigint, batch_accepted boolean",
     )
+    return report, accepted
+
+
+def reviews_check_constraints(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Offer the batch to the review table, which takes it whole or not at all."""
+    table = TableVersions(spark, out_root or run_dir(spark, "reviews_checked"))
+    table.replace(reviews(spark, data_dir), "create")
+    return append_checked(table, updates(spark, data_dir))[0]
+
+
+def change_reviews(table: TableVersions, batch: DataFrame, lowered: str = "Migraine", dropped: str = "Gout") -> None:
+    """Take a review table through an update, a delete, a merge and a synchronization with ``batch``."""
+    hit = F.coalesce(F.col("condition") == lowered, F.lit(False))
+    marked = table.read().withColumn(CHANGE, F.when(hit, "updated").otherwise("kept"))
+    table.replace(update_where(marked, hit, {"rating": F.col("rating") - 1}), "update")
+    table.replace(delete_where(table.read(), F.col("condition") == dropped), "delete")
+    for operation, sync in (("merge", False), ("sync", True)):
+        merged = merge(table.read(), batch, "uniqueid", MERGE_UPDATES, delete_unmatched_target=sync)
+        table.replace(merged.where("__action <> 'deleted'").withColumnRenamed("__action", CHANGE), operation)
+
+
+def reviews_version_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every version of the review table, from its creation to the last change, as it reads now."""
+    table = TableVersions(spark, out_root or run_dir(spark, "reviews_versions"))
+    table.replace(reviews(spark, data_dir), "create")
+    change_reviews(table, updates(spark, data_dir))
+    return table.history(rating_sum=F.col("rating"))
 
 
 def reviews_soft_delete(
@@ -197,6 +224,23 @@ SELECT 'uniqueid_not_null' AS constraint_name, a AS violations, a + b + d = 0 AS
 UNION ALL SELECT 'rating_range', b, a + b + d = 0 FROM c
 UNION ALL SELECT 'usefulcount_nonneg', d, a + b + d = 0 FROM c"""
 
+VERSION_HISTORY_SQL = """
+WITH v0 AS (SELECT * FROM drug_reviews),
+v1 AS (SELECT uniqueid, drugname, condition, CASE WHEN condition = 'Migraine' THEN rating - 1 ELSE rating END AS rating FROM v0),
+v2 AS (SELECT * FROM v1 WHERE condition IS DISTINCT FROM 'Gout'),
+m AS (SELECT s.uniqueid, t.uniqueid IS NOT NULL AS hit, CASE WHEN t.uniqueid IS NOT NULL THEN t.rating ELSE s.rating END AS rating
+      FROM review_updates s LEFT JOIN v2 t ON s.uniqueid = t.uniqueid),
+rest AS (SELECT rating FROM v2 WHERE uniqueid NOT IN (SELECT uniqueid FROM review_updates WHERE uniqueid IS NOT NULL)),
+n AS (SELECT (SELECT count(*) FROM v0) AS n0, (SELECT count(*) FROM v0 WHERE condition = 'Migraine') AS u1, (SELECT count(*) FROM v2) AS n2,
+             (SELECT count(*) FROM m WHERE hit) AS hits, (SELECT count(*) FROM m) AS s, (SELECT count(*) FROM m WHERE uniqueid IS NULL) AS nokey,
+             (SELECT count(*) FROM rest) AS others, (SELECT sum(rating) FROM m) AS sm, (SELECT sum(rating) FROM rest) AS sr)
+SELECT 0 AS version, 'create' AS operation, n0 AS inserted, 0 AS updated, 0 AS deleted, n0 AS row_count,
+       (SELECT sum(rating)::BIGINT FROM v0) AS rating_sum FROM n
+UNION ALL SELECT 1, 'update', 0, u1, 0, n0, (SELECT sum(rating)::BIGINT FROM v1) FROM n
+UNION ALL SELECT 2, 'delete', 0, 0, n0 - n2, n2, (SELECT sum(rating)::BIGINT FROM v2) FROM n
+UNION ALL SELECT 3, 'merge', s - hits, hits, 0, others + s, (sm + coalesce(sr, 0))::BIGINT FROM n
+UNION ALL SELECT 4, 'sync', nokey, s - nokey, others + nokey, s, sm::BIGINT FROM n"""
+
 SOFT_DELETE_SQL = DELETE_WHERE_SQL
 
 CLONE_SUBSET_SQL = "SELECT * FROM drug_reviews WHERE rating >= 8"

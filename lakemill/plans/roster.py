@@ -154,7 +154,7 @@ def roster_restore_version(
     current = ch.select(F.max("commit_version")).scalar()
     old = snapshot_as_of(ch, restore_to)
     new = snapshot_as_of(ch, current)
-    comp = restore_rows(old, new, KEY, PAYLOAD).withColumn("commit_version", current + 1)
+    comp = restore_rows(old, new, KEY, PAYLOAD, keep=("updated_at",)).withColumn("commit_version", current + 1)
     root = out_root or run_dir(spark, "roster_restore")
     comp = write_parquet(comp, f"{root}/compensating")
     base_id = ch.select(F.max("change_id")).scalar()
@@ -245,7 +245,8 @@ WHERE NOT coalesce((commit_version, change_id) < lastb.l
 RESTORE_SQL = f"""WITH {_DEDUP}, o AS {_SNAP.format(v=20)}, n AS {_SNAP.format(v=60)}
 SELECT coalesce(o.shipment_id, n.shipment_id) AS shipment_id,
        CASE WHEN o.shipment_id IS NULL THEN 'DELETE' WHEN n.shipment_id IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS op,
-       o.first_name, o.last_name, o.role, o.age, o.updated_at, 61::BIGINT AS commit_version
+       o.first_name, o.last_name, o.role, o.age,
+       CASE WHEN o.shipment_id IS NULL THEN n.updated_at ELSE o.updated_at END AS updated_at, 61::BIGINT AS commit_version
 FROM o FULL OUTER JOIN n ON o.shipment_id = n.shipment_id
 WHERE o.shipment_id IS NULL OR n.shipment_id IS NULL
    OR o.first_name IS DISTINCT FROM n.first_name OR o.last_name IS DISTINCT FROM n.last_name

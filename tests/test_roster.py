@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import SMALL, _key, assert_same_rows, duck, rows_of
-from lakemill.operators.changes import apply_changes, visible
+from lakemill.operators.changes import apply_changes, restore_rows, visible
 from lakemill.plans import roster as ro
 
 CASES = [
@@ -82,3 +82,11 @@ def test_snapshot_by_time(spark):
     ch = ro.changes(spark, SMALL)
     t = ch.filter("commit_version = 30").select("commit_ts").first()[0]
     assert _snap(ro.snapshot_as_of(ch, at=t)) == _snap(ro.snapshot_as_of(ch, 30))
+
+
+def test_restored_deletes_carry_the_time_of_the_removed_row(spark):
+    columns = "shipment_id bigint, role string, updated_at string"
+    old = spark.createDataFrame([(1, "pilot", "mon"), (2, None, "mon"), (3, "clerk", "mon")], columns)
+    new = spark.createDataFrame([(1, "pilot", "mon"), (2, "clerk", "mon"), (4, "cook", "tue")], columns)
+    found = restore_rows(old, new, "shipment_id", ["role", "updated_at"], keep=("updated_at",)).collect()
+    assert sorted(map(tuple, found)) == [(2, "UPDATE", None, "mon"), (3, "INSERT", "clerk", "mon"), (4, "DELETE", None, "tue")]
