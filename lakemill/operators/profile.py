@@ -68,3 +68,32 @@ def drop_nulls_rule(cols: list[str], how: str = "any", thresh: int | None = None
     if thresh is not None:
         return n >= thresh
     return n == len(cols) if how == "any" else n >= 1
+
+
+INTEGER = r"^-?[0-9]+$"
+DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def text_profile(df: DataFrame) -> DataFrame:
+    """Type, gaps and range of every column of a feed read as text, from one aggregation over all rows.
+
+    One row per column.  ``data_type`` is the first of int, bigint, double and string that fits
+    every value; NULL and empty text are missing.  A column of numbers has ``min_value``,
+    ``max_value``, ``mean`` and ``stddev``, any other has ``min_text`` and ``max_text``.
+    """
+    aggregates = []
+    for i, c in enumerate(df.columns):
+        value = F.when(F.col(c) != "", F.col(c))
+        whole, number = F.when(value.rlike(INTEGER), value), F.when(value.rlike(DECIMAL), value).try_cast("double")
+        aggregates.append(F.struct(
+            F.lit(c).alias("column_name"), F.count(value).alias("filled"), F.count_if(value.isNull()).alias("missing"),
+            F.count(whole.try_cast("int")).alias("ints"), F.count(whole.try_cast("bigint")).alias("bigints"), F.count(number).alias("numbers"),
+            F.min(number).alias("min_value"), F.max(number).alias("max_value"), F.avg(number).alias("mean"), F.stddev_samp(number).alias("stddev"),
+            F.min(value).alias("min_text"), F.max(value).alias("max_text")).alias(f"c{i}"))
+    found = df.agg(*aggregates).select(F.explode(F.array(*[f"c{i}" for i in range(len(df.columns))])).alias("c")).select("c.*")
+    fits = [F.when((F.col("filled") > 0) & (F.col(n) == F.col("filled")), t) for n, t in (("ints", "int"), ("bigints", "bigint"), ("numbers", "double"))]
+    typed = found.withColumn("data_type", F.coalesce(*fits, F.lit("string")))
+    is_text = F.col("data_type") == "string"
+    return typed.select("column_name", "data_type", "filled", "missing",
+                        *[F.when(~is_text, F.col(c)).alias(c) for c in ("min_value", "max_value", "mean", "stddev")],
+                        *[F.when(is_text, F.col(c)).alias(c) for c in ("min_text", "max_text")])

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemill.config import run_dir
 from lakemill.functions.dates import parse_dmy_slash
 from lakemill.operators.hierarchy import tree_totals
 from lakemill.operators.windows import rank_within
+from lakemill.sources.files import read_json_loose, write_json_loose
 from lakemill.sources.tables import read_table
 
 
@@ -33,6 +35,20 @@ def employee_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("eid", "dept", "salary", "rn", "rnk", "drnk")
 
 
+LANDED_SCHEMA = "eid bigint, ename string, mid bigint, dept string, salary int, age int, dob string"
+
+
+def employee_json_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Employees landed as loosely written JSON and loaded into typed rows.
+
+    Birth dates are read as text and parsed afterwards, so that a bad one leaves the rest of its row.
+    """
+    path = f"{out_root or run_dir(spark, 'employee_json')}/employees"
+    columns = [c.split()[0] for c in LANDED_SCHEMA.split(", ")]
+    write_json_loose(employees(spark, data_dir).select(*columns), path)
+    return read_json_loose(spark, path, LANDED_SCHEMA).withColumn("dob", parse_dmy_slash(F.col("dob")))
+
+
 def employee_dob_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Birth date parsed from ``dd/MM/yyyy`` and rendered as ``MMM/dd/yyyy``, ``yyyyMMdd``, year, weekday."""
     e = employees(spark, data_dir).select("eid", "dob")
@@ -78,6 +94,12 @@ SELECT e.eid, e.ename, e.dept, e.mid, coalesce(m.ename, 'level-1') AS manager_na
 FROM employees e LEFT JOIN employees m ON e.mid = m.eid
 """
 
+JSON_LOAD_SQL = """
+SELECT eid, ename, mid, dept, salary, age,
+       CASE WHEN regexp_full_match(dob, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(dob, '%d/%m/%Y')::DATE END AS dob
+FROM employees
+"""
+
 SALARY_RANK_SQL = """
 SELECT eid, dept, salary,
   row_number() OVER (PARTITION BY dept ORDER BY salary DESC NULLS LAST, eid) AS rn,

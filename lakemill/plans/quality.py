@@ -7,13 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemill.config import run_dir
 from lakemill.operators.profile import (
     drop_nulls_rule,
     duplicate_keys,
     null_policy_counts,
     numeric_summary,
+    text_profile,
     uniqueness,
 )
+from lakemill.sources.files import read_csv_exact, write_csv_exact
 from lakemill.sources.tables import read_table
 
 # The raw keyed tables and their business keys.
@@ -65,6 +68,19 @@ def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(frames)
 
 
+FEEDS = ("shipments", "invoices", "shoppers", "staff_feed1", "staff_feed2")
+
+
+def raw_feed_profile(spark: SparkSession, data_dir: str, feeds: tuple[str, ...] = FEEDS, out_root: str | None = None) -> DataFrame:
+    """Type, gaps and range of every column of feeds that are landed as text without a schema."""
+    root = out_root or run_dir(spark, "raw_feeds")
+    found = []
+    for feed in feeds:
+        write_csv_exact(read_table(spark, data_dir, feed), f"{root}/{feed}", sep="|")
+        found.append(text_profile(read_csv_exact(spark, f"{root}/{feed}", sep="|")).select(F.lit(feed).alias("table_name"), "*"))
+    return _union(found)
+
+
 def staff_null_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw staff rows each NULL-dropping policy keeps (empty text is not NULL)."""
     staff = read_table(spark, data_dir, "staff_feed2")

@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 
 from lakemill.config import run_dir
 from lakemill.operators.layout import cluster, compact, file_count, file_report, zorder
-from lakemill.sources.files import read_file, write_file
+from lakemill.sources.files import CSV_NULL, RECORD_END, read_csv_exact, read_file, write_csv_exact, write_file
 from lakemill.sources.tables import SCHEMAS, read_table
 
-# Text marking NULL in CSV files, so NULL and empty text stay apart after a round trip.
-CSV_NULL = "␀"
 # Writer and reader options per format for an exact round trip.
 ROUNDTRIP_OPTIONS = {
     "csv": (
         {"header": True, "nullValue": CSV_NULL, "ignoreLeadingWhiteSpace": False,
-         "ignoreTrailingWhiteSpace": False},
-        {"header": True, "nullValue": CSV_NULL},
+         "ignoreTrailingWhiteSpace": False, "lineSep": RECORD_END},
+        {"header": True, "nullValue": CSV_NULL, "lineSep": RECORD_END},
     ),
     "json": ({}, {}),
     "xml": ({"rowTag": "shipment"}, {"rowTag": "shipment", "ignoreSurroundingSpaces": False}),
@@ -65,21 +63,19 @@ def format_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None =
     return spark.createDataFrame(results, "format string, rows_written bigint, rows_read bigint, same_rows boolean")
 
 
-# CSV dialect: single-quote quoting, tilde escape, pipe separator, '#' comment lines.
-DIALECT = {"quote": "'", "escape": "~", "sep": "|", "header": True, "nullValue": CSV_NULL}
+# CSV dialect: single-quote quoting, tilde escape, pipe separator.
+DIALECT = {"quote": "'", "escape": "~", "sep": "|"}
 
 
 def csv_dialect_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Write raw staff rows in the CSV dialect and read them back as text.
+    """Write raw staff rows in the CSV dialect and read them back as text, '#' marking comment lines.
 
-    Every field is quoted on write, so no data line can start with the comment mark,
-    and surrounding spaces are kept.
+    Every field is quoted on write, so no data row can start with the comment mark, and
+    surrounding spaces are kept.  Rows end at a separator of their own, so values may hold line breaks.
     """
     path = f"{out_root or run_dir(spark, 'csv_dialect')}/staff"
-    staff = read_table(spark, data_dir, "staff_feed2")
-    write_file(staff, "csv", path, mode="error", quoteAll=True, emptyValue="", ignoreLeadingWhiteSpace=False,
-               ignoreTrailingWhiteSpace=False, **DIALECT)
-    return read_file(spark, "csv", path, schema=SCHEMAS["staff_feed2"], comment="#", **DIALECT)
+    write_csv_exact(read_table(spark, data_dir, "staff_feed2"), path, **DIALECT)
+    return read_csv_exact(spark, path, SCHEMAS["staff_feed2"], comment="#", **DIALECT)
 
 
 def partitioned_write_prune(

@@ -9,7 +9,12 @@ no inference pass is spent on the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+# Ends a row or record whose text may hold line breaks.  Such files can still be split among tasks.
+RECORD_END = "\x1e"
+# Text marking NULL in CSV files, so NULL and empty text stay apart after a round trip.
+CSV_NULL = "␀"
 FORMATS = ("csv", "json", "xml", "parquet", "orc", "text")
 SAVE_MODES = ("error", "errorifexists", "overwrite", "append", "ignore")
 
@@ -93,6 +98,42 @@ def read_csv_permissive(spark: SparkSession, path, schema: str, corrupt_column:
     return df.persist()
 
 
+def write_csv_exact(df: DataFrame, path: str, quote: str = '"', escape: str = '"', sep: str = ",") -> None:
+    """CSV with a header from which ``read_csv_exact`` gets every text back, whatever it holds."""
+    write_file(df, "csv", path, header=True, quoteAll=True, quote=quote, escape=escape, sep=sep, emptyValue="", nullValue=CSV_NULL,
+               lineSep=RECORD_END, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def read_csv_exact(spark: SparkSession, path: str, schema=None, quote: str = '"', escape: str = '"', sep: str = ",", **options) -> DataFrame:
+    """The rows that ``write_csv_exact`` stored; without a ``schema`` all columns are text."""
+    return read_file(spark, "csv", path, schema=schema, header=True, quote=quote, escape=escape, sep=sep, nullValue=CSV_NULL,
+                     lineSep=RECORD_END, **options)
+
+
+def write_json_loose(df: DataFrame, path: str) -> None:
+    """Records over several lines, with bare field names, text in single quotes and ``RECORD_END`` between them.
+
+    A NULL text is left out, any other NULL is written as null.
+    """
+    fields = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "string":
+            quoted = F.replace(F.to_json(F.struct(c.alias("v"))), F.lit("'"), F.lit("\\'"))  # {"v":"..."} with all escapes
+            value = F.concat(F.lit("'"), quoted.substr(F.lit(7), F.length(quoted) - 8), F.lit("'"))
+            fields.append(F.when(c.isNotNull(), F.concat(F.lit(f"  {f.name}: "), value)))
+        else:
+            fields.append(F.concat(F.lit(f"  {f.name}: "), F.coalesce(c.cast("string"), F.lit("null"))))
+    record = F.concat(F.lit("{\n"), F.concat_ws(",\n", *fields), F.lit("\n}"))
+    df.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
+
+
+def read_json_loose(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Records written like those of ``write_json_loose``, in a declared schema."""
+    return read_file(spark, "json", path, schema=schema, lineSep=RECORD_END, allowUnquotedFieldNames=True,
+                     allowSingleQuotes=True, allowBackslashEscapingAnyCharacter=True)
+
+
 def read_json_lenient(spark: SparkSession, path, schema=None, date_format: str | None = None, **options):
     """Whole-file (multi-line) JSON with unquoted field names and single quotes allowed."""
     opts = {"multiLine": True, "allowUnquotedFieldNames": True, "allowSingleQuotes": True, **options}

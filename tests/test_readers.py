@@ -2,7 +2,20 @@
 
 import datetime as dt
 
-from lakemill.sources.files import read_csv_permissive, read_csv_positional, read_file, read_json_lenient
+from helpers import SMALL, assert_same_rows
+from lakemill.plans import employees
+from lakemill.sources.files import (
+    read_csv_exact,
+    read_csv_permissive,
+    read_csv_positional,
+    read_file,
+    read_json_lenient,
+    read_json_loose,
+    write_csv_exact,
+    write_json_loose,
+)
+
+TEXTS = ["", None, " ", "O'Neil", 'say "x"', "a\\b\\", "\\'", "two\nlines\r\n", "tab\t\x01", "ünï 日本 \U0001f600", "{a: 'b'}", "# no comment", "null", "~'|,", "␀x"]
 
 
 def _write(path, text):
@@ -41,3 +54,24 @@ def test_lenient_multiline_json(spark, tmp_path):
                            date_format="dd/MM/yyyy")
     rows = sorted(df.collect())
     assert rows[0]["dob"] == dt.date(1979, 6, 10) and rows[1]["name"] == "Bo"
+
+
+def test_any_text_survives_csv_and_loose_json(spark, tmp_path):
+    rows = [(i, t, None if i % 3 else i, TEXTS[-1 - i]) for i, t in enumerate(TEXTS)]
+    schema = "id bigint, a string, n int, b string"
+    df = spark.createDataFrame(rows, schema)
+    write_csv_exact(df, f"{tmp_path}/csv", quote="'", escape="~", sep="|")
+    assert sorted(map(tuple, read_csv_exact(spark, f"{tmp_path}/csv", schema, quote="'", escape="~", sep="|", comment="#").collect())) == rows
+    write_json_loose(df.coalesce(1), f"{tmp_path}/json")
+    assert sorted(map(tuple, read_json_loose(spark, f"{tmp_path}/json", schema).collect())) == rows
+    (part,) = (tmp_path / "json").glob("part-*")
+    assert part.read_text(newline="").split("\x1e")[3] == "{\n  id: 3,\n  a: 'O\\'Neil',\n  n: 3,\n  b: '# no comment'\n}"
+
+
+def test_employees_from_loose_json(spark, tmp_path):
+    assert_same_rows(employees.employee_json_load(spark, SMALL), employees.JSON_LOAD_SQL, SMALL)
+    # Made-up employees, one with a day that doesn't exist.
+    rows = [(1, "A", None, "", 5, 30, "29/02/2023"), (2, "B", 1, None, None, 31, "29/02/2024"), (3, "C", 1, "x", 5, None, "1/2/2024")]
+    spark.createDataFrame(rows, employees.LANDED_SCHEMA).write.parquet(f"{tmp_path}/employees.parquet")
+    found = sorted(tuple(r) for r in employees.employee_json_load(spark, str(tmp_path)).collect())
+    assert found == [(*rows[0][:6], None), (*rows[1][:6], dt.date(2024, 2, 29)), (*rows[2][:6], None)]
