@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from lakemill.plans import (
     customers,
     employees,
+    fleet,
     logistics,
     quality,
     retail,
@@ -28,7 +29,7 @@ from lakemill.plans import (
 )
 from lakemill.streaming import tables as streams
 
-MODULES = [retail, transactions, employees, customers, logistics, roster, reviews, quality, storage,
+MODULES = [retail, transactions, employees, customers, logistics, fleet, roster, reviews, quality, storage,
            sql_reports, streams]
 
 

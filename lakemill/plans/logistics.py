@@ -265,7 +265,7 @@ def conform_staff(cleansed: DataFrame, load_ts: Column | None = None) -> DataFra
     and stay, exact copies counted once.
     """
     typed = cleansed.select(
-        words_to_number("shipment_id").try_cast("int").alias("shipment_id"),
+        words_to_number("shipment_id").alias("shipment_id"),
         F.col("first_name").alias("staff_first_name"),
         F.col("last_name").alias("staff_last_name"),
         F.lower("role").alias("role"),
@@ -452,7 +452,7 @@ def logistics_peer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("hub_location").isNotNull() & F.col("shipment_id").isNotNull()
     )
     per_hub = staff.groupBy("hub_location").agg(F.count_distinct("shipment_id").alias("staff"))
-    return per_hub.withColumn("peer_pairs", (F.col("staff") * (F.col("staff") - 1) / 2).cast("bigint"))
+    return per_hub.withColumn("peer_pairs", F.expr("staff * (staff - 1) DIV 2"))
 
 
 def logistics_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -596,31 +596,20 @@ def logistics_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vehicle_master_from(shipments: DataFrame) -> DataFrame:
-    """A vehicle dimension derived from silver shipments: one row per vehicle type.
+def logistics_wide_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denormalised history: each shipment with its staff member, its vehicle's data and how full that was.
 
-    The raw data carries no vehicle master, so its attributes (a stable code, fleet
-    usage and typical load) are aggregated from the shipments themselves.
+    Shipments whose vehicle type the master lacks stay, without vehicle data.
     """
-    return shipments.groupBy("vehicle_type").agg(
-        F.count(F.lit(1)).alias("fleet_shipments"),
-        F.avg("shipment_weight_kg").alias("avg_load_kg"),
-        F.max("shipment_weight_kg").alias("max_load_kg"),
-    ).withColumn("vehicle_code", F.upper(F.regexp_replace(F.coalesce("vehicle_type", F.lit("unknown")), " ", "_")))
-
-
-def logistics_wide_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Denormalised history: each shipment with its staff member and its vehicle's attributes."""
     ships = silver_shipments(spark, data_dir)
     staff = silver_staff(spark, data_dir).select(
         F.col("shipment_id").alias("__sid"), "staff_full_name", "role", "age", "hub_location",
         F.col("vehicle_type").alias("staff_vehicle_type"), "source",
     )
-    vehicles = vehicle_master_from(ships).withColumnRenamed("vehicle_type", "__vt")
-    wide = ships.join(staff, F.col("shipment_id") == F.col("__sid"), "left").join(
-        vehicles, F.col("vehicle_type").eqNullSafe(F.col("__vt")), "left"
-    )
-    return wide.drop("__sid", "__vt")
+    vehicles = read_table(spark, data_dir, "vehicles").select("vehicle_type", "vehicle_class", "capacity_kg", "fuel_type")
+    wide = ships.join(staff, F.col("shipment_id") == F.col("__sid"), "left").drop("__sid").join(vehicles, "vehicle_type", "left")
+    load = F.try_divide(F.col("shipment_weight_kg"), F.col("capacity_kg"))
+    return wide.select(*ships.columns, *[c for c in wide.columns if c not in ships.columns], load.alias("load_share"))
 
 
 # ----------------------------------------------------------------------------- whole flow
@@ -678,7 +667,7 @@ _SHIP_DATE = """CASE WHEN regexp_full_match(shipment_date, '[0-9]{2}-[0-9]{2}-[0
 # of the value (5927.1449999999995 -> 5927.14, 2.675 -> 2.68).
 _ROUND2 = "round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 2)::DOUBLE"
 
-_SILVER_SHIPMENTS = f"""
+SILVER_SHIPMENTS_CTE = f"""
 ss0 AS (SELECT shipment_id, order_id, source_city, destination_city, shipment_status, cargo_type,
            vehicle_type, payment_mode, shipment_weight_kg::DOUBLE AS shipment_weight_kg,
            {_ROUND2.format(x='shipment_cost')} AS shipment_cost, {_SHIP_DATE} AS shipment_date
@@ -729,7 +718,7 @@ geo AS (SELECT DISTINCT {_INITCAP.format(c='city_name')} AS city_name,
 
 _MASK = "substring({c}, 1, 2) || '****' || substring({c}, length({c}), 1)"
 
-SILVER_SHIPMENTS_SQL = f"WITH {_SILVER_SHIPMENTS} SELECT * FROM ss"
+SILVER_SHIPMENTS_SQL = f"WITH {SILVER_SHIPMENTS_CTE} SELECT * FROM ss"
 
 BRONZE_STAFF_SQL = f"WITH {_BRONZE_STAFF} SELECT * FROM bs"
 
@@ -763,35 +752,35 @@ FROM staff_feed1 a JOIN staff_feed2 b
  AND a.last_name IS NOT DISTINCT FROM b.last_name
 """
 
-PROBLEM_SHIPMENTS_SQL = f"""WITH {_SILVER_SHIPMENTS}
+PROBLEM_SHIPMENTS_SQL = f"""WITH {SILVER_SHIPMENTS_CTE}
 SELECT shipment_id, order_id, upper(source_city) AS source_city, shipment_status, shipment_cost,
        CASE WHEN shipment_cost IS NOT NULL THEN '₹' || format('{{:,.2f}}', shipment_cost) END AS formatted_cost,
        shipment_date
 FROM ss WHERE shipment_status IN ('DELAYED', 'RETURNED')"""
 
-WEIGHT_PER_VEHICLE_SQL = f"""WITH {_SILVER_SHIPMENTS}
+WEIGHT_PER_VEHICLE_SQL = f"""WITH {SILVER_SHIPMENTS_CTE}
 SELECT vehicle_type, sum(shipment_weight_kg) AS total_weight FROM ss GROUP BY 1"""
 
-TOP_DELAYS_SQL = f"""WITH {_SILVER_SHIPMENTS}
+TOP_DELAYS_SQL = f"""WITH {SILVER_SHIPMENTS_CTE}
 SELECT row_number() OVER (ORDER BY shipment_cost DESC, shipment_id) AS rank, shipment_id, order_id,
        source_city, destination_city, shipment_cost, shipment_date
 FROM ss WHERE shipment_status = 'DELAYED' AND shipment_cost IS NOT NULL
 ORDER BY shipment_cost DESC, shipment_id LIMIT 10"""
 
-DISPATCH_SCHEDULE_SQL = f"""WITH {_SILVER_SHIPMENTS}
+DISPATCH_SCHEDULE_SQL = f"""WITH {SILVER_SHIPMENTS_CTE}
 SELECT shipment_id, order_id, shipment_date, source_city, destination_city, shipment_cost,
        row_number() OVER (ORDER BY shipment_date ASC NULLS LAST, shipment_cost DESC NULLS LAST, shipment_id)
          AS dispatch_rank
 FROM ss"""
 
-ROUTE_DELAY_RATE_SQL = f"""WITH {_SILVER_SHIPMENTS}
+ROUTE_DELAY_RATE_SQL = f"""WITH {SILVER_SHIPMENTS_CTE}
 SELECT route_lane, shipment_year, shipment_month, count(*) AS shipments,
        count(*) FILTER (WHERE shipment_status = 'DELAYED') AS delayed,
        count(*) FILTER (WHERE shipment_status = 'RETURNED') AS returned,
        (count(*) FILTER (WHERE shipment_status IN ('DELAYED', 'RETURNED')))::DOUBLE / count(*) AS problem_rate
 FROM ss GROUP BY 1, 2, 3"""
 
-CITY_STATS_SQL = f"""WITH {_SILVER_SHIPMENTS}
+CITY_STATS_SQL = f"""WITH {SILVER_SHIPMENTS_CTE}
 SELECT source_city, sum(shipment_cost) AS total_cost, count(shipment_id) AS total_shipments,
        avg(shipment_weight_kg) AS avg_weight FROM ss GROUP BY 1"""
 
@@ -816,15 +805,15 @@ SELECT shipment_id, staff_full_name, {_MASK.format(c='staff_full_name')} AS mask
 
 STAFF_PER_HUB_SQL = f"WITH {_SILVER_STAFF} SELECT hub_location, count(*) AS staff_count FROM st GROUP BY 1"
 
-IDLE_STAFF_SQL = f"""WITH {_SILVER_STAFF}, {_SILVER_SHIPMENTS}
+IDLE_STAFF_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE}
 SELECT shipment_id, staff_full_name, role, hub_location, source FROM st
 WHERE NOT EXISTS (SELECT 1 FROM ss WHERE ss.shipment_id = st.shipment_id)"""
 
-ORPHAN_SHIPMENTS_SQL = f"""WITH {_SILVER_STAFF}, {_SILVER_SHIPMENTS}
+ORPHAN_SHIPMENTS_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE}
 SELECT shipment_id, order_id, shipment_status, shipment_cost FROM ss
 WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.shipment_id = ss.shipment_id)"""
 
-RECONCILE_AUDIT_SQL = f"""WITH {_SILVER_STAFF}, {_SILVER_SHIPMENTS}
+RECONCILE_AUDIT_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE}
 SELECT st.shipment_id AS staff_shipment_id, st.staff_full_name, ss.shipment_id, ss.shipment_status,
        ss.shipment_cost,
        CASE WHEN st.src AND ss.src THEN 'assigned' WHEN st.src THEN 'idle_staff'
@@ -837,7 +826,7 @@ SELECT st.shipment_id, st.staff_full_name, st.role, st.age, st.hub_location, st.
        st.vehicle_type, geo.latitude, geo.longitude
 FROM st JOIN geo ON st.hub_location = geo.city_name"""
 
-_GOLD_CORE = f"""{_SILVER_STAFF}, {_GEOTAG}, {_SILVER_SHIPMENTS},
+_GOLD_CORE = f"""{_SILVER_STAFF}, {_GEOTAG}, {SILVER_SHIPMENTS_CTE},
 gl AS (SELECT st.*, geo.latitude, geo.longitude FROM st JOIN geo ON st.hub_location = geo.city_name),
 core AS (SELECT ss.shipment_id, {_MASK.format(c='gl.staff_full_name')} AS masked_staff_name, gl.role,
                 gl.origin_hub_city, gl.latitude, gl.longitude, ss.shipment_cost, ss.shipment_year,
@@ -857,7 +846,7 @@ COST_CUBE_SQL = f"""WITH {_GOLD_CORE}
 SELECT origin_hub_city, grouping(origin_hub_city) = 1 AS is_total, sum(shipment_cost) AS total_cost
 FROM core GROUP BY ROLLUP (origin_hub_city)"""
 
-IDLE_DAYS_SQL = f"""WITH {_SILVER_STAFF}, {_SILVER_SHIPMENTS},
+IDLE_DAYS_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE},
 p AS (SELECT DISTINCT st.staff_full_name, ss.shipment_id, ss.shipment_date
       FROM st JOIN ss ON st.shipment_id = ss.shipment_id
       WHERE st.role = 'driver' AND st.staff_full_name IS NOT NULL AND ss.shipment_date IS NOT NULL)
@@ -871,7 +860,7 @@ SELECT 'valid_latitude' AS expectation, count(*) AS rows_checked,
        count(*) FILTER (WHERE NOT coalesce(latitude > -90 AND latitude < 90, false)) AS violations FROM geo"""
 
 CONFORM_STAFF_SQL = f"""WITH {_BRONZE_STAFF},
-t AS (SELECT words_to_number(shipment_id)::INTEGER AS shipment_id, first_name AS staff_first_name,
+t AS (SELECT words_to_number(shipment_id) AS shipment_id, first_name AS staff_first_name,
              last_name AS staff_last_name, lower(role) AS role, {_INITCAP.format(c='hub_location')} AS origin_hub_city,
              words_to_number(age)::INTEGER AS age, vehicle_type, source FROM cl)
 SELECT DISTINCT shipment_id, staff_first_name, staff_last_name, role, origin_hub_city, age, vehicle_type, source FROM (
@@ -890,22 +879,17 @@ SELECT shipment_id, order_id, source_city, destination_city, shipment_status, ca
          row_number() OVER (PARTITION BY order_id ORDER BY shipment_id DESC) AS r
   FROM shipments) WHERE r = 1"""
 
-WIDE_HISTORY_SQL = f"""WITH {_SILVER_STAFF}, {_SILVER_SHIPMENTS},
-vm AS (SELECT vehicle_type, count(*) AS fleet_shipments, avg(shipment_weight_kg) AS avg_load_kg,
-              max(shipment_weight_kg) AS max_load_kg,
-              upper(replace(coalesce(vehicle_type, 'unknown'), ' ', '_')) AS vehicle_code
-       FROM ss GROUP BY vehicle_type)
+WIDE_HISTORY_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE}
 SELECT ss.*, st.staff_full_name, st.role, st.age, st.hub_location, st.vehicle_type AS staff_vehicle_type,
-       st.source, vm.fleet_shipments, vm.avg_load_kg, vm.max_load_kg, vm.vehicle_code
-FROM ss LEFT JOIN st ON ss.shipment_id = st.shipment_id
-LEFT JOIN vm ON ss.vehicle_type IS NOT DISTINCT FROM vm.vehicle_type"""
+       st.source, v.vehicle_class, v.capacity_kg, v.fuel_type, ss.shipment_weight_kg / nullif(v.capacity_kg, 0) AS load_share
+FROM ss LEFT JOIN st ON ss.shipment_id = st.shipment_id LEFT JOIN vehicles v ON ss.vehicle_type = v.vehicle_type"""
 
 PEER_COUNTS_SQL = f"""WITH {_SILVER_STAFF}
 SELECT hub_location, count(DISTINCT shipment_id) AS staff,
        (count(DISTINCT shipment_id) * (count(DISTINCT shipment_id) - 1) / 2)::BIGINT AS peer_pairs
 FROM st WHERE hub_location IS NOT NULL AND shipment_id IS NOT NULL GROUP BY 1"""
 
-CANDIDATE_COUNTS_SQL = f"""WITH {_SILVER_STAFF}, {_SILVER_SHIPMENTS},
+CANDIDATE_COUNTS_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE},
 d AS (SELECT DISTINCT shipment_id, staff_full_name, hub_location FROM st
       WHERE role = 'driver' AND shipment_id IS NOT NULL),
 p AS (SELECT DISTINCT shipment_id FROM ss WHERE shipment_status = 'PENDING')

@@ -96,9 +96,9 @@ def partitioned_write_prune(
 
 def compact_files(
     spark: SparkSession, data_dir: str, target_bytes: int = 1 << 30, small_bytes: int = 32 << 20,
-    out_root: str | None = None,
+    least_files: int = 16, out_root: str | None = None,
 ) -> DataFrame:
-    """Land transactions as small files of about ``small_bytes``, then compact them into files near the target.
+    """Land transactions as ``least_files`` small files or more, of about ``small_bytes``, then compact them into files near the target.
 
     The table is a catalog table; the compacted copy is written to its own folder and the
     table is pointed at it only after the write has finished.
@@ -106,7 +106,7 @@ def compact_files(
     root = out_root or run_dir(spark, "compact")
     small = f"{root}/small"
     txns = read_table(spark, data_dir, "card_txns")
-    txns.repartition(file_count(txns, small_bytes)).write.parquet(small)
+    txns.repartition(max(least_files, file_count(txns, small_bytes))).write.parquet(small)
     name = f"lakemill_txn_{root.rsplit('/', 1)[-1]}"
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{small}'")
     compacted = f"{root}/compacted"

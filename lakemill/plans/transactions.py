@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakemill.config import run_dir
 from lakemill.functions.dates import parse_mdy_dash
 from lakemill.operators.windows import (
     join_null_safe,
@@ -20,6 +21,7 @@ from lakemill.operators.windows import (
     running_total,
     top_distinct_values,
 )
+from lakemill.sources.files import write_parquet
 from lakemill.sources.tables import read_table
 
 
@@ -128,8 +130,8 @@ def txn_customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_share_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category min, max, total and mean amount on every transaction.
 
-    The per-category figures are a map-side-combined aggregate joined back on the
-    category; the planner broadcasts it when its measured size allows.
+    The figures per category are stored first.  The planner then knows their size before it
+    plans the join, and broadcasts them instead of shuffling all transactions on a few categories.
     """
     t = card_txns(spark, data_dir).select("txnid", "cat", "amt")
     stats = t.groupBy("cat").agg(
@@ -138,6 +140,7 @@ def txn_share_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("amt").alias("cat_sum"),
         F.avg("amt").alias("cat_avg"),
     )
+    stats = write_parquet(stats, f"{run_dir(spark, 'category_figures')}/figures")
     return join_null_safe(t, stats, ["cat"]).select(
         "txnid", "cat", "amt", "cat_min", "cat_max", "cat_sum", "cat_avg"
     )

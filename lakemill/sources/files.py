@@ -89,13 +89,12 @@ def read_csv_permissive(spark: SparkSession, path, schema: str, corrupt_column:
     """A typed CSV read that keeps bad rows: their fields go NULL and the raw line lands in
     ``corrupt_column`` (which is added to the declared schema).
 
-    Spark decides corruption per selected column, so the result is cached before it is
-    split into good and bad rows; see ``lakemill.sources.landed`` for a decision on every line.
+    Spark decides corruption per selected column, so select all columns, or store the result,
+    before splitting it into good and bad rows; ``lakemill.sources.landed`` decides on every line.
     """
     full = f"{schema}, {corrupt_column} string"
-    df = read_file(spark, "csv", path, schema=full, mode="PERMISSIVE",
-                   columnNameOfCorruptRecord=corrupt_column, **options)
-    return df.persist()
+    return read_file(spark, "csv", path, schema=full, mode="PERMISSIVE",
+                     columnNameOfCorruptRecord=corrupt_column, **options)
 
 
 def write_csv_exact(df: DataFrame, path: str, quote: str = '"', escape: str = '"', sep: str = ",") -> None:

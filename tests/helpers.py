@@ -21,7 +21,7 @@ MEDIUM = os.path.join(DATA_ROOT, "sf0.01")
 TABLES = [
     "shipments", "staff_feed1", "staff_feed2", "cities", "card_txns", "shoppers", "invoices",
     "landed_lines", "api_payloads", "roster_changes", "drug_reviews", "review_updates",
-    "employees",
+    "employees", "vehicles",
 ]
 
 

@@ -39,7 +39,7 @@ def test_positional_and_multi_path(spark, tmp_path):
 def test_permissive_keeps_raw_line(spark, tmp_path):
     # Made-up student rows: three valid, two with a bad year or too few fields.
     _write(tmp_path / "s.csv", "1,a,cs,2001\n2,b,ee,xx\n3,c,me,2003\n4,d\n5,e,cs,2005\n")
-    df = read_csv_permissive(spark, str(tmp_path / "s.csv"), "sid int, sname string, dept string, yearofbirth int")
+    df = read_csv_permissive(spark, str(tmp_path / "s.csv"), "sid int, sname string, dept string, yearofbirth int").persist()
     assert df.count() == 5
     bad = df.filter("error_rec IS NOT NULL")
     assert sorted(r["error_rec"] for r in bad.collect()) == ["2,b,ee,xx", "4,d"]

@@ -1,8 +1,13 @@
+from decimal import Decimal
+
+import number_words
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import SMALL, assert_same_rows, rows_of
+from helpers import SMALL, assert_same_rows, duck, rows_of
 from lakemill.functions import udfs
+from lakemill.functions.text import words_to_number
+from lakemill.functions.udfs import number_in_words
 from lakemill.plans import employees, logistics, quality, retail, roster
 from lakemill.plans import reviews as rv
 from lakemill.plans import sql_reports as sq
@@ -91,3 +96,35 @@ def test_hub_vehicle_costs_count_a_shipment_once_per_hub_and_vehicle(spark):
     assert found.keys() == expected.keys() and len(found) > 3
     for key, values in expected.items():
         assert found[key] == (pytest.approx(sum(values)) if values else None)
+
+
+def test_customer_statement(spark, tmp_path):
+    # Made-up sales: a repeat, a sale without a price, a refund and an unknown customer.
+    sales = [("i2", "c1", "Food", 2, Decimal("617.02"), "03-01-2023", "m"), ("i1", "c1", "Toys", 1, Decimal("0.01"), "03-01-2023", "m"),
+             ("i1", "c1", "Toys", 1, Decimal("0.01"), "03-01-2023", "m"), ("i0", "c1", None, 3, None, "01-01-2023", "m"),
+             ("i3", "c1", "Toys", -1, Decimal("21.05"), "01-01-2024", "m"), ("i4", "c2", "Toys", None, Decimal("5"), "01-01-2024", "m"),
+             ("i5", "c9", "Toys", 1, Decimal("5"), "01-01-2024", "m"), ("i6", "c2", "Toys", 1, Decimal("5"), "no date", "m")]
+    spark.createDataFrame(sales, "invoice_no string, customer_id string, category string, quantity int, price decimal(10,2), invoice_date string, "
+                          "shopping_mall string").write.parquet(f"{tmp_path}/invoices.parquet")
+    spark.createDataFrame([("c1",), ("c2",), ("c3",)], "customer_id string").write.parquet(f"{tmp_path}/shoppers.parquet")
+    found = {(r.customer_id, r.year): r for r in sq.retail_customer_statement(spark, str(tmp_path)).collect()}
+    assert {k: r.total_in_words for k, r in found.items()} == {
+        ("c1", 2023): "one thousand two hundred thirty-four rupees and five paise",
+        ("c1", 2024): "minus twenty-one rupees and five paise", ("c2", 2024): "zero rupees and zero paise"}
+    assert [(x.invoice_no, x.amount) for x in found["c1", 2023].lines] == [("i0", None), ("i1", Decimal("0.01")), ("i2", Decimal("1234.04"))]
+    assert found["c1", 2023].total == Decimal("1234.05") and found["c2", 2024].total == 0
+
+
+def test_statement_totals_and_words_agree(spark):
+    found = sq.retail_customer_statement(spark, SMALL).withColumn("rupees", F.split("total_in_words", " rupees")[0])
+    con = duck(SMALL)
+    expected = con.execute("""SELECT count(*), sum(p) FROM (SELECT customer_id, d.year, sum(price * quantity) AS p FROM (
+        SELECT DISTINCT *, year(try_strptime(invoice_date, '%d-%m-%Y')) AS year FROM invoices) d JOIN shoppers USING (customer_id)
+        WHERE year IS NOT NULL GROUP BY 1, 2)""").fetchone()
+    assert tuple(found.agg(F.count("*"), F.sum("total")).first()) == expected
+    assert found.where(words_to_number("rupees") != F.floor("total")).count() == 0
+
+
+def test_numbers_in_words_read_back():
+    for n in [*range(1100), 10**6, 10**9 + 1, 999_999_999_999, 20_000_019_000, 110_000]:
+        assert number_words.parse(number_in_words(n)) == n
