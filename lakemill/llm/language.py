@@ -69,9 +69,12 @@ def identify(pages: DataFrame, languages: list[str], table: np.ndarray) -> DataF
     """``page_id, language, probability, text_language, declared`` for every row of ``pages``.
 
     ``pages`` has ``page_id, url, html``.  A missing or empty part is no evidence; with none
-    at all the page gets the most common language.
+    at all the page gets the most common language.  Where no language is known, all are NULL.
     """
     n = len(languages)
+    if not n:
+        return pages.select("page_id", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("language", "string"), ("probability", "double"), ("text_language", "string"), ("declared", "string"))])
 
     @F.pandas_udf("array<double>")
     def likelihood(markup: pd.Series) -> pd.Series:

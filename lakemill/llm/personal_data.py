@@ -1,10 +1,10 @@
 """Personal data and secrets: generous patterns propose spans, boosted trees choose.
 
-Every proposal that passes its kind's own check is taken.  A gradient-boosted model learns
-from these checks, and from secrets written after a telling name, what such data look like
-by format and context.  Above a threshold calibrated on rows it has not seen, it adds
-proposals of the last kind.  All steps are built-in column functions: the fitted trees are
-turned into one expression, so texts are scanned once, where they lie.
+Every proposal that passes its kind's own check is taken, and so is any value after a
+telling name such as "password=".  A gradient-boosted model learns from these what such data
+look like by format and context.  Above a threshold calibrated on rows it has not seen, it
+adds codes without such a name.  All steps are built-in column functions: the fitted trees
+are turned into one expression.  Found values are never stored, only their places and features.
 """
 
 from __future__ import annotations
@@ -25,25 +25,30 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9_-]{12,}+",
+    # A name and its value.  After a colon, words such as "key" also occur in prose, so there a plain word is no value.
+    "named": r"""(?i)(?:(?:password|passwd|passphrase|pwd)["']?\s*+[=:]|(?:secret|token|key)["']?\s*+(?:=|:(?=\s*+(?:["']|[A-Za-z]*+[^\sA-Za-z.,;:!?]))))"""
+             r"""\s*+(?:"[^"\r\n]++|'[^'\r\n]++|[^\s"']\S*+)""",
 }
-# A character without which a text needs no search for the kind.
-SIGN = {"email": "@", "ip": ".", "phone": "+"}
+VALUE = r"""[=:]\s*["']?(.*)$"""  # in a match of "named"
+# What a text needs to hold for a search for the kind.
+SIGN = {"email": "@", "ip": r"\.", "phone": r"\+", "named": "[=:]"}
 BASE = ("email", "ip", "card", "phone")
 NAMED = r"(?i)(?:password|passwd|secret|token|key)\s*[=:]\s*[\"']?$"
 CONTEXT = 24
 PART = 500  # matches listed at a time: a list is copied for each match added to it
 FEATURES = {
-    "length": lambda s: F.length(s["value"]),
-    "digits": lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", "")) / F.length(s["value"]),
-    "letters": lambda s: F.length(F.regexp_replace(s["value"], "[^A-Za-z]", "")) / F.length(s["value"]),
-    "dots": lambda s: F.length(F.regexp_replace(s["value"], r"[^.]", "")),
-    "at": lambda s: s["value"].contains("@").cast("int"),
-    "plus": lambda s: s["value"].startswith("+").cast("int"),
-    "luhn": lambda s: F.call_function("luhn_check", F.regexp_replace(s["value"], "[^0-9]", "")).cast("int"),
-    "assigned": lambda s: s["before"].rlike("[=:] ?[\"']?$").cast("int"),
-    "wide_part": lambda s: s["value"].rlike(r"(?:^|\.)0*(?:25[6-9]|2[6-9][0-9]|[3-9][0-9]{2}|[1-9][0-9]{3,})(?:\.|$)").cast("int"),
+    "length": lambda value, before: F.length(value),
+    "digits": lambda value, before: F.length(F.regexp_replace(value, "[^0-9]", "")) / F.length(value),
+    "letters": lambda value, before: F.length(F.regexp_replace(value, "[^A-Za-z]", "")) / F.length(value),
+    "dots": lambda value, before: F.length(F.regexp_replace(value, r"[^.]", "")),
+    "at": lambda value, before: value.contains("@").cast("int"),
+    "plus": lambda value, before: value.startswith("+").cast("int"),
+    "luhn": lambda value, before: F.call_function("luhn_check", F.regexp_replace(value, "[^0-9]", "")).cast("int"),
+    "assigned": lambda value, before: before.rlike("[=:] ?[\"']?$").cast("int"),
+    "wide_part": lambda value, before: value.rlike(r"(?:^|\.)0*(?:25[6-9]|2[6-9][0-9]|[3-9][0-9]{2}|[1-9][0-9]{3,})(?:\.|$)").cast("int"),
 }
-SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string,valid:boolean>>"
+# ``valid`` spans are taken as they are; ``label`` is what the model learns, NULL for values it doesn't learn from.
+SPAN = "array<struct<kind:string,start:int,end:int,valid:boolean,label:boolean,features:array<double>>>"
 
 
 def _valid(kind: str, value: Column, before: Column) -> Column:
@@ -54,6 +59,7 @@ def _valid(kind: str, value: Column, before: Column) -> Column:
         "card": lambda: F.length(digits).between(16, 19) & F.call_function("luhn_check", digits),
         "phone": lambda: F.length(digits).between(8, 15),
         "secret": lambda: before.rlike(NAMED),
+        "named": lambda: F.lit(None).cast("boolean"),
     }[kind]()
 
 
@@ -65,9 +71,12 @@ def _matches(text: Column, kind: str) -> Column:
     def step(a: Column, x: Column) -> Column:
         start = a["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        before = F.right(x["gap"], F.lit(CONTEXT))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"),
-                        before.alias("before"), _valid(kind, x["value"], before).alias("valid"))
+        value, before = x["value"], F.right(x["gap"], F.lit(CONTEXT))
+        label = _valid(kind, value, before)
+        first = end - F.length(F.regexp_extract(value, VALUE, 1)) if kind == "named" else start
+        valid = F.lit(kind == "named") if kind not in BASE else label
+        span = F.struct(F.lit(kind if kind in BASE else "secret").alias("kind"), first.alias("start"), end.alias("end"), valid.alias("valid"),
+                        label.alias("label"), F.array(*[f(value, before).cast("double") for f in FEATURES.values()]).alias("features"))
         return F.when(x["value"].isNull(), a).otherwise(F.struct(end.alias("at"), F.concat(a["spans"], F.array(span)).cast(SPAN).alias("spans")))
 
     def append(a: Column, part: Column) -> Column:
@@ -79,7 +88,7 @@ def _matches(text: Column, kind: str) -> Column:
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
     # As the one entry of a list, the matches are searched for once, not for each part.
     found = F.get(F.transform(F.array(both), lambda b: F.aggregate(parts(b), start, append, lambda a: F.flatten(a["parts"]))), 0)
-    return F.when(text.contains(SIGN[kind]) if kind in SIGN else text.rlike("[0-9]"), found).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(SIGN.get(kind, "[0-9]")), found).otherwise(F.array().cast(SPAN))
 
 
 def proposals(text: Column) -> Column:
@@ -105,8 +114,8 @@ def fit(found: DataFrame, max_rows: int = 10_000, precision: float = 0.98):
     of all values is kept apart.  The secrets among them set the threshold, the lowest at which
     ``precision`` of those above it are valid.
     """
-    rows = found.select("doc_id", F.explode("spans").alias("s")).select(
-        *[f(F.col("s")).cast("double").alias(n) for n, f in FEATURES.items()], F.col("s.kind").alias("kind"), F.col("s.valid").cast("double").alias("label"),
+    rows = found.select("doc_id", F.explode(F.filter("spans", lambda s: s["label"].isNotNull())).alias("s")).select(
+        *[F.get("s.features", i).alias(n) for i, n in enumerate(FEATURES)], F.col("s.kind").alias("kind"), F.col("s.label").cast("double").alias("label"),
         (F.pmod(F.xxhash64("s"), F.lit(4)) == 0).alias("apart"), F.xxhash64("doc_id", "s").alias("draw"))
     sorts = rows.where("NOT apart").groupBy("kind", "label").count().collect()
     if len({x.label for x in sorts}) < 2:
@@ -138,7 +147,7 @@ def chosen(spans: Column, fitted) -> Column:
     if fitted is None:
         return valid
     model, threshold = fitted
-    sure = lambda s: F.round(_score(model, [f(s).cast("double") for f in FEATURES.values()]), 2) >= threshold
+    sure = lambda s: F.round(_score(model, [F.get(s["features"], i) for i in range(len(FEATURES))]), 2) >= threshold
     apart = lambda s: ~F.exists(valid, lambda v: (v["start"] < s["end"]) & (s["start"] < v["end"]))
     return F.filter(spans, lambda s: s["valid"] | (~s["kind"].isin(*BASE) & sure(s) & apart(s)))
 

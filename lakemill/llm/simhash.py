@@ -48,13 +48,13 @@ def fingerprint(text: str | None, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, fp)`` of every row; a NULL text counts as empty, and its fingerprint is 0."""
+    """``(id, fp, text_hash)`` of every row; a NULL text counts as empty, and its fingerprint is 0."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("id"), of(F.col(text_col)).alias("fp"))
+    return docs.select(F.col(id_col).alias("id"), of(F.col(text_col)).alias("fp"), F.xxhash64(text_col).alias("text_hash"))
 
 
 def _flips(bits: int, most: int) -> list[int]:
@@ -146,7 +146,7 @@ def near_links(prints: DataFrame, radius: int, group: int = GROUP) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, words: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, fp, component_id)``: the smallest id reachable over links of near fingerprints.
+    """``(id, fp, text_hash, component_id)``: the smallest id reachable over links of near fingerprints.
 
     One row per input row, repeated rows included.  Equal fingerprints are always linked.
     A row without an id gets the component of its text, NULL if that has no id at all.
@@ -156,7 +156,7 @@ def near_groups(docs: DataFrame, words: int, radius: int, id_col: str = "doc_id"
     roots = components(near_links(classes.select("fp"), radius))
     rooted = classes.join(roots, classes["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(smallest, "root").select("fp", "component_id"), "fp").select("id", "fp", "component_id")
+    return prints.join(rooted.join(smallest, "root").select("fp", "component_id"), "fp").select("id", "fp", "text_hash", "component_id")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,13 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_of_groups(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that of the smallest id.
 
-    Rows that repeat this id are reduced to one; rows without an id are kept.
+    Repeated rows are reduced to one.  If several texts of a group have this id, one of them
+    stays.  Rows without an id are kept.
     """
-    first = near_groups(docs, words, radius).where(F.col("id") == F.col("component_id")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    own = near_groups(docs, words, radius).where(F.col("id") == F.col("component_id"))
+    # Texts that share an id may lie in different groups with the same smallest id, but not with the same fingerprint.
+    groups = own.groupBy("id", "fp").agg(F.min("text_hash").alias("text_hash"))
+    first = groups.select(F.col("id").alias("doc_id"), F.col("text_hash").alias("__text"))
+    keyed = docs.withColumn("__text", F.xxhash64("text"))
+    kept = keyed.join(first, ["doc_id", "__text"], "left_semi").dropDuplicates(["doc_id", "__text"]).select(*docs.columns)
+    return kept.unionByName(docs.where("doc_id IS NULL"))

@@ -66,13 +66,18 @@ def _all_stretches(length: int):
     return found
 
 
+def _held(words: list[bytes], stretch: dict, length: int) -> bytes | None:
+    """The words of a stretch, or None if it is one of another text with the same id."""
+    part = b" ".join(words[stretch["at"] : stretch["at"] + stretch["windows"] + length - 1])
+    return part if xxhash.xxh3_64_intdigest(part) == stretch["digest"] % (1 << 64) else None
+
+
 def _wanted_words(rows: pd.DataFrame, length: int) -> Iterator[tuple]:
-    """``(gram, digest, doc_id, words)`` of each wanted stretch, if its words still are those of its digest."""
+    """``(gram, digest, doc_id, words)`` of each wanted stretch."""
     for doc, text, wanted in zip(rows["doc_id"], rows["text"], rows["wanted"]):
         words = _line(text).split()
         for w in wanted:
-            part = b" ".join(words[w["at"] : w["at"] + w["windows"] + length - 1])
-            if xxhash.xxh3_64_intdigest(part) == w["digest"] % (1 << 64):
+            if (part := _held(words, w, length)) is not None:
                 yield w["gram"], w["digest"], doc, part
 
 
@@ -143,7 +148,7 @@ def _earliest_by_hash(docs: DataFrame, distinct: DataFrame, length: int) -> Data
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH, stretches_per_group: int = 10_000) -> DataFrame:
-    """``(doc_id, starts)``: word positions at which a window starts that a smaller ``doc_id`` holds too."""
+    """``(doc_id, repeats)``: stretches with the word positions at which a window ``starts`` that a smaller ``doc_id`` holds too."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     everywhere = stored(docs.mapInPandas(
         _all_stretches(length), "doc_id long, at int, windows int, gram long, digest long"), "substrings")
@@ -161,8 +166,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, stretches_per_group:
     if not shared.where("common").isEmpty():
         trees = trees.union(_earliest_by_hash(docs, distinct.where("common"), length))
     later = F.filter(F.transform("earliest", lambda d, i: F.when(d < F.col("doc_id"), F.col("at") + i)), lambda i: i.isNotNull())
-    found = open_.join(trees, ["gram", "digest"]).select("doc_id", later.alias("starts")).where(F.size("starts") > 0)
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = open_.join(trees, ["gram", "digest"]).select("doc_id", "at", "windows", "digest", later.alias("starts")).where(F.size("starts") > 0)
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows", "digest", "starts")).alias("repeats"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -170,18 +175,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``kept`` has the words that no repeated window covers, joined by one space.  A text that
     is NULL or shorter than ``length`` words, or has no id, keeps all its words.  Rows that
-    repeat an id are no copies of each other.
+    repeat an id are no copies of each other, and each loses only what its own text repeats.
     """
 
     def removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc, text, starts in zip(rows["doc_id"], rows["text"], rows["starts"]):
+            for doc, text, repeats in zip(rows["doc_id"], rows["text"], rows["repeats"]):
                 words = (text or "").encode("utf-8").split()
-                if starts is not None and len(words) >= length:
+                own = [r["starts"] for r in repeats if _held(words, r, length) is not None] if repeats is not None else []
+                if own:
                     edges = np.zeros(len(words) + 1, dtype=np.int64)
-                    starts = np.unique(starts)
-                    starts = starts[starts <= len(words) - length]
+                    starts = np.unique(np.concatenate(own))
                     edges[starts] += 1
                     edges[starts + length] -= 1
                     kept = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
@@ -191,7 +196,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept"]).astype({"doc_id": "Int64"})
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.join(repeated_windows(docs, length), "doc_id", "left").select("doc_id", "text", "starts").mapInPandas(
+    return docs.join(repeated_windows(docs, length), "doc_id", "left").select("doc_id", "text", "repeats").mapInPandas(
         removed, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -71,11 +71,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> dict[int,
     return {r.i: r.w for r in texts.groupBy().applyInPandas(learn, "i long, w double").collect()}
 
 
-def scored(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
-    """``docs`` with the column ``toxicity``, from 0 to 1.  An empty or NULL text gets the intercept's score."""
+def score(weights: dict[int, float]) -> Column:
+    """Toxicity from 0 to 1 of the column ``text``.  An empty or NULL text gets the intercept's score."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def of(texts: pd.Series) -> pd.Series:
         table = np.zeros((1 << BITS) + 1)
         table[list(weights)] = list(weights.values())
         sums = []
@@ -84,7 +84,7 @@ def scored(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
             sums.append(table[-1] + table[np.unique(i[table[i] != 0])].sum())
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float), -35, 35))))
 
-    return docs.withColumn("toxicity", score(F.col("text")))
+    return of(F.col("text"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -92,13 +92,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
 
 
-def trained_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` scored by a model of the labelled rows outside the held-out fifth."""
-    return scored(docs, fit(docs, labels.where(~held_out(F.col("doc_id")))))
+def trained_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """Score of the column ``text`` by a model of the labelled rows outside the held-out fifth."""
+    return score(fit(docs, labels.where(~held_out(F.col("doc_id")))))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, with the fold that shows how well unseen rows do."""
-    docs = trained_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
-                       (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+    docs = read_table(spark, data_dir, "documents")
+    scores = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), trained_score(docs, read_table(spark, data_dir, "labels")).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

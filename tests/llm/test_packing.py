@@ -1,10 +1,11 @@
+import os
 import random
 import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from lakemill.llm.packing import WordIds, first_fit, pack, packed_pieces, read_vocabulary
+from lakemill.llm.packing import WordIds, first_fit, pack, pack_in_order, packed_pieces, read_vocabulary
 from lakemill.sources.tables import read_table
 from helpers import SMALL
 
@@ -39,7 +40,7 @@ def test_pieces_restore_every_document(spark):
     rows += [(i + 1000, t, "odd") for i, t in enumerate(ODD)] + [(None, "no id", "x"), (7, "again", "x"), (7, "again", "x")]
     vocabulary = read_vocabulary()
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    found = pack(docs, vocabulary, length=64, rows_per_group=40).collect()
+    found = pack(docs, vocabulary, length=64, pieces_per_group=40).collect()
     tokenizer = Tokenizer.from_str(vocabulary)
     expected = {}
     for i, text, _ in rows:
@@ -62,3 +63,25 @@ def test_pieces_restore_every_document(spark):
     one = packed_pieces(docs.where("doc_id = 1001")).first()
     assert (one.length, one.ids_crc32) == (1, zlib.crc32(b"\x01\0\0\0"))
     assert packed_pieces(docs.limit(0)).count() == 0
+
+
+def test_other_tokenizers_see_whole_texts(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    found = pack(spark.createDataFrame([(1, "a b  c"), (2, None)], "doc_id long, text string"), vocabulary).collect()
+    ids = {x.doc_id: np.frombuffer(x.ids, "<u4").tolist() for x in found}
+    assert ids == {1: Tokenizer.from_str(vocabulary).encode("a b  c").ids + [1], 2: [1]}
+
+
+def test_stored_order_is_kept(spark, tmp_path):
+    r = random.Random(6)
+    texts = ["word " * r.choice([1, 20, 90, 400]) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(str(tmp_path / "docs"))
+    for frame in (spark.read.parquet(str(tmp_path / "docs")), docs):
+        found = pack_in_order(frame, read_vocabulary(), length=128, pieces_per_group=100).collect()
+        assert sum(len(x.ids) for x in found) == 4 * sum(len(t.split()) + 1 for t in texts)
+        sequences = sorted({x.sequence_id for x in found})
+        rank = {s: i / len(sequences) for i, s in enumerate(sequences)}
+        assert max(abs(rank[x.sequence_id] - x.doc_id / 2000) for x in found) < 0.1
+        assert len({(x.sequence_id, x.offset) for x in found}) == len(found)

@@ -64,3 +64,9 @@ def test_groups_and_survivors(spark):
     kept = first_of_groups(docs)
     assert kept.columns == docs.columns and sorted(x.doc_id or -1 for x in kept.collect()) == [-1, 3, 7, 9]
     assert near_groups(docs.limit(0), 4, 4).collect() == []
+
+
+def test_rows_with_one_id_and_different_texts_all_count(spark):
+    p, q = (" ".join(f"{c}{i}" for i in range(90)) for c in "pq")
+    docs = spark.createDataFrame([(2, p), (4, p), (4, q), (4, q)], "doc_id long, text string")
+    assert sorted(map(tuple, first_of_groups(docs).collect())) == [(2, p), (4, q)]

@@ -48,6 +48,14 @@ def test_a_line_in_every_document_is_split_by_longer_prefixes(spark):
     line, passage = make(14), make(24)
     rows = [(i, " ".join([make(r.randint(0, 30)), passage if i % 3 == 0 else line, make(r.randint(0, 30))])) for i in range(90)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    starts = lambda n: {x.doc_id: sorted(x.starts) for x in repeated_windows(docs, 20, stretches_per_group=n).collect()}
+    starts = lambda n: {x.doc_id: sorted(i for r in x.repeats for i in r.starts) for x in repeated_windows(docs, 20, stretches_per_group=n).collect()}
     assert starts(5) == starts(10_000) != {}
     assert {i for i in starts(5)} == set(range(3, 90, 3))
+
+
+def test_rows_with_one_id_lose_only_their_own_repeats(spark):
+    r = random.Random(8)
+    passage, other, new = (" ".join(r.choices([f"w{i}" for i in range(500)], k=80)) for _ in range(3))
+    docs = spark.createDataFrame([(1, passage), (2, passage), (2, new), (2, other)], "doc_id long, text string")
+    found = sorted((x.doc_id, x.n_removed, x.kept) for x in without_repeats(docs).collect())
+    assert found == sorted([(1, 0, passage), (2, 80, ""), (2, 0, new), (2, 0, other)])

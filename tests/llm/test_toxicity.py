@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from lakemill.llm import rolling
-from lakemill.llm.toxicity import document_toxicity, held_out, scored, train, trained_scores
+from lakemill.llm.toxicity import document_toxicity, held_out, score, train, trained_score
 from helpers import SMALL
 
 
@@ -23,17 +23,19 @@ def made_up_rows(n, seed):
 def test_held_out_accuracy(spark):
     docs = spark.createDataFrame(made_up_rows(1500, 1), "doc_id long, text string, label int")
     labels = docs.selectExpr("doc_id", "label toxic").union(spark.createDataFrame([(3, None), (None, 1)], "doc_id long, toxic int"))
-    found = trained_scores(docs, labels).where(held_out(docs["doc_id"])).collect()
+    docs = docs.withColumnRenamed("label", "toxicity")  # the score leaves such a column alone
+    found = docs.withColumn("found", trained_score(docs, labels)).where(held_out(docs["doc_id"])).collect()
     assert len(found) > 200
-    assert np.mean([(x.toxicity >= 0.5) == (x.label == 1) for x in found]) > 0.98
+    assert np.mean([(x.found >= 0.5) == (x.toxicity == 1) for x in found]) > 0.98
 
 
 def test_odd_texts_get_scores(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (2, ""), (None, "zonk! " * 300_000)], "doc_id long, text string")
-    scores = [x.toxicity for x in scored(docs, {}).collect()]
+    scores = [x.s for x in docs.select(score({}).alias("s")).collect()]
     assert scores == [0.5] * 4
     no_labels = spark.createDataFrame([], "doc_id long, toxic int")
-    assert trained_scores(docs, no_labels).count() == 4
+    assert [x.s for x in docs.select(trained_score(docs, no_labels).alias("s")).collect()] == [0.5] * 4
+    assert docs.limit(0).select(trained_score(docs.limit(0), no_labels)).count() == 0
 
 
 def test_weights_are_few():
