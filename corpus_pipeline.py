@@ -4,7 +4,7 @@
     near_dedup   one document of each near-duplicate group stays
     privacy      personal data and secrets are replaced by their kind
     mixing       sources are repeated or thinned out to their weights, in training order
-    packing      texts become pieces of token sequences
+    packing      texts become pieces of token sequences, numbered in training order
 
 Each stage takes all documents that the one before it kept, and writes a table of its own.
 Documents without an id or a text pass through every stage.
@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.llm.common import stored
 from lakemill.llm.mixing import training_order
-from lakemill.llm.packing import pack, read_vocabulary
+from lakemill.llm.packing import pack_in_order, read_vocabulary
 from lakemill.llm.personal_data import redacted
 from lakemill.llm.simhash import first_of_groups
-from lakemill.llm.toxicity import trained_scores
+from lakemill.llm.toxicity import trained_score
 from lakemill.sources.tables import read_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return trained_scores(docs, read_table(spark, sf_dir, "labels")).where("toxicity < 0.5").select(*docs.columns)
+    return docs.where(trained_score(docs, read_table(spark, sf_dir, "labels")) < 0.5)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack(docs, read_vocabulary())
+    return pack_in_order(docs, read_vocabulary())
 
 
 STAGES = [
