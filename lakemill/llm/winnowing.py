@@ -63,14 +63,15 @@ def document_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return docs.select(F.col(id_col).alias("id"), chosen(F.col(text_col)).alias("f")).select("id", "f.*")
 
 
-def with_next(docs: DataFrame, rows_per_block: int = 2000) -> DataFrame:
+def with_next(docs: DataFrame, rows_per_block: int = 2000, most_blocks: int = 50_000) -> DataFrame:
     """Rows ``(block, guard, id, text)``, such that the next row of a block is the next document.
 
     Blocks are ranges of ids, sorted.  The document after a block's last one, the first of
-    all documents after the last block, is added to the block as a ``guard``.
+    all documents after the last block, is added to the block as a ``guard``.  The borders go to
+    every task, so there are ``most_blocks`` at most; tasks stream their rows, however many a block has.
     """
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(FIRST)).cast("long").alias("at"))
-    blocks = max(1, docs.count() // rows_per_block)
+    blocks = min(max(1, docs.count() // rows_per_block), most_blocks)
     cuts = rows.approxQuantile("at", [i / blocks for i in range(blocks)], 0.2 / blocks)
     cuts = np.array(sorted({min(int(c), (1 << 63) - 1) for c in cuts}), dtype=np.int64)
 
