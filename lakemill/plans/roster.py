@@ -9,6 +9,7 @@ are dropped first.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from lakemill.config import run_dir
 from lakemill.operators.changes import (
     apply_changes,
+    latest_per_key,
     restore_rows,
     retention_split,
     snapshot,
@@ -25,6 +27,8 @@ from lakemill.operators.changes import (
 from lakemill.sources.files import write_parquet
 from lakemill.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 KEY = "shipment_id"
 PAYLOAD = ["first_name", "last_name", "role", "age", "updated_at"]
 CHANGE_COLUMNS = ["change_id", "shipment_id", "op", "first_name", "last_name", "role", "age",
@@ -167,6 +171,33 @@ def roster_restore_version(
     return comp
 
 
+def erase_leavers(history: DataFrame, days: int, root: str) -> DataFrame:
+    """``history`` without the names and ages of staff who left at least ``days`` days before its last commit.
+
+    Every change stays, with all its other values, so counts and versions are as before.  The
+    ids of the erased staff are stored in ``root``/erased, their number is logged, and no
+    file below ``root`` holds an erased value.
+    """
+    spark = history.sparkSession
+    newest = history.select(F.max("commit_ts")).scalar()
+    last = latest_per_key(history, KEY, ["commit_version", "change_id"], ["op", "commit_ts"])
+    left = last.where((F.col("op") == "DELETE") & (F.col("commit_ts") <= newest - F.expr(f"INTERVAL {24 * int(days)} HOURS")))
+    gone = write_parquet(left.select(KEY), f"{root}/erased")
+    log.info("erased %d staff", gone.count())
+    marked = history.join(gone.withColumn("__left", F.lit(True)), KEY, "left")
+    kept = F.col("__left").isNull()
+    erased = marked.withColumns({c: F.when(kept, F.col(c)) for c in ("first_name", "last_name", "age")})
+    erased.select(*history.columns).write.mode("errorifexists").parquet(f"{root}/changes")
+    return spark.read.parquet(f"{root}/changes")
+
+
+def roster_erase_leavers(spark: SparkSession, data_dir: str, days: int = 14, out_root: str | None = None) -> DataFrame:
+    """The change history written anew without the personal data of staff who left."""
+    history = changes(spark, data_dir).select(
+        "change_id", "shipment_id", "first_name", "last_name", "role", "age", "op", "updated_at", "commit_version", "commit_ts")
+    return erase_leavers(history, days, out_root or run_dir(spark, "roster_erased"))
+
+
 def roster_jdbc_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-water-mark loads after every version, computed for all versions at once.
 
@@ -252,6 +283,15 @@ WHERE o.shipment_id IS NULL OR n.shipment_id IS NULL
    OR o.first_name IS DISTINCT FROM n.first_name OR o.last_name IS DISTINCT FROM n.last_name
    OR o.role IS DISTINCT FROM n.role OR o.age IS DISTINCT FROM n.age OR o.updated_at IS DISTINCT FROM n.updated_at"""
 
+ERASE_LEAVERS_SQL = f"""WITH {_DEDUP},
+gone AS (SELECT shipment_id FROM ch GROUP BY shipment_id
+         HAVING arg_max(op, (commit_version, change_id)) = 'DELETE'
+            AND arg_max(commit_ts, (commit_version, change_id)) <= (SELECT max(commit_ts) FROM ch) - INTERVAL 336 HOURS)
+SELECT ch.change_id, ch.shipment_id, CASE WHEN g.shipment_id IS NULL THEN first_name END AS first_name,
+       CASE WHEN g.shipment_id IS NULL THEN last_name END AS last_name, role, CASE WHEN g.shipment_id IS NULL THEN age END AS age,
+       op, updated_at, commit_version, commit_ts
+FROM ch LEFT JOIN gone g ON ch.shipment_id = g.shipment_id"""
+
 ROLE_HISTORY_SQL = f"""WITH {_DEDUP},
 h AS (SELECT *, lag(role) OVER (PARTITION BY shipment_id ORDER BY updated_at, change_id) AS prev FROM ch)
 SELECT shipment_id, role, updated_at AS began_at, change_id FROM h

@@ -90,3 +90,20 @@ def test_restored_deletes_carry_the_time_of_the_removed_row(spark):
     new = spark.createDataFrame([(1, "pilot", "mon"), (2, "clerk", "mon"), (4, "cook", "tue")], columns)
     found = restore_rows(old, new, "shipment_id", ["role", "updated_at"], keep=("updated_at",)).collect()
     assert sorted(map(tuple, found)) == [(2, "UPDATE", None, "mon"), (3, "INSERT", "clerk", "mon"), (4, "DELETE", None, "tue")]
+
+
+def test_erasing_leavers_keeps_the_history_usable(spark, tmp_path):
+    assert_same_rows(ro.roster_erase_leavers(spark, SMALL), ro.ERASE_LEAVERS_SQL, SMALL)
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    # Made-up staff: 1 left 14 days before the last commit, 2 a little later, 3 came back, 4 stays.
+    rows = [(1, 1, "Al", 30, "INSERT", 1, day(0)), (2, 2, "Bo", 31, "INSERT", 1, day(0)), (3, 3, "Cy", 32, "INSERT", 1, day(0)), (4, 1, None, None, "DELETE", 2, day(1)),
+            (5, 3, None, None, "DELETE", 2, day(1)), (6, 2, None, None, "DELETE", 3, day(2)), (7, 3, "Cy", 33, "INSERT", 3, day(2)), (8, 4, "Di", 34, "INSERT", 4, day(15))]
+    history = spark.createDataFrame([(i, k, n, n and "X", n and "pilot", a, op, ts, v, ts) for i, k, n, a, op, v, ts in rows],
+                                    "change_id bigint, shipment_id bigint, first_name string, last_name string, role string, age int, op string, "
+                                    "updated_at timestamp, commit_version bigint, commit_ts timestamp")
+    once = ro.erase_leavers(history, 14, str(tmp_path / "a"))
+    assert [(r.first_name, r.last_name, r.role, r.age) for r in once.orderBy("change_id").collect()] == [
+        (None, None, "pilot", None), *[(n, n and "X", n and "pilot", a) for _, _, n, a, *_ in rows[1:]]]
+    assert [r.shipment_id for r in spark.read.parquet(str(tmp_path / "a/erased")).collect()] == [1]
+    again = ro.erase_leavers(once, 14, str(tmp_path / "b"))
+    assert sorted(rows_of(again), key=str) == sorted(rows_of(once), key=str)
