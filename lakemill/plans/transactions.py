@@ -187,7 +187,7 @@ def txn_monthly_counts(spark: SparkSession, data_dir: str, min_count: int = 1) -
 # ---------------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
-_TXN_DATE = """CASE WHEN regexp_full_match(txndt, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+TXN_DATE_SQL = """CASE WHEN regexp_full_match(txndt, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
                THEN try_strptime(txndt, '%m-%d-%Y')::DATE END"""
 
 RANK_IN_CATEGORY_SQL = """
@@ -217,7 +217,7 @@ WHERE r = 2
 """
 
 SPEND_GAPS_SQL = f"""
-WITH t AS (SELECT custid, txnid, {_TXN_DATE} AS txn_date, amt FROM card_txns)
+WITH t AS (SELECT custid, txnid, {TXN_DATE_SQL} AS txn_date, amt FROM card_txns)
 SELECT custid, txnid, txn_date, amt,
   lag(amt) OVER w AS prev_amt, lead(amt) OVER w AS next_amt,
   lag(amt, 2, 0::FLOAT) OVER w AS prev2_amt, lead(amt, 2, 0::FLOAT) OVER w AS next2_amt,
@@ -226,7 +226,7 @@ FROM t WINDOW w AS (PARTITION BY custid ORDER BY txn_date ASC NULLS FIRST, txnid
 """
 
 RUNNING_TOTAL_SQL = f"""
-WITH t AS (SELECT custid, txnid, {_TXN_DATE} AS txn_date, amt FROM card_txns),
+WITH t AS (SELECT custid, txnid, {TXN_DATE_SQL} AS txn_date, amt FROM card_txns),
 d AS (SELECT custid, txn_date, sum(amt) AS s FROM t GROUP BY 1, 2),
 c AS (SELECT custid, txn_date, sum(s) OVER (PARTITION BY custid ORDER BY txn_date ASC NULLS FIRST
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_sale FROM d)
@@ -262,11 +262,11 @@ FROM card_txns GROUP BY 1, 2
 
 MONTHLY_COUNTS_SQL = f"""
 SELECT year(d)::INT AS year, month(d)::INT AS month, count(*) AS txn_count, sum(amt::DOUBLE) AS total_amt
-FROM (SELECT {_TXN_DATE} AS d, amt FROM card_txns) GROUP BY 1, 2 HAVING count(*) >= 1
+FROM (SELECT {TXN_DATE_SQL} AS d, amt FROM card_txns) GROUP BY 1, 2 HAVING count(*) >= 1
 """
 
 CUSTOMER_RECENCY_SQL = f"""
-WITH t AS (SELECT custid, {_TXN_DATE} AS txn_date FROM card_txns),
+WITH t AS (SELECT custid, {TXN_DATE_SQL} AS txn_date FROM card_txns),
 c AS (SELECT custid, count(*) AS transactions, min(txn_date) AS first_date, max(txn_date) AS last_date
       FROM t GROUP BY 1),
 d AS (SELECT DISTINCT custid, txn_date FROM t WHERE txn_date IS NOT NULL),
