@@ -119,6 +119,15 @@ def staff_cross_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- silver
 
+def complete_staff() -> Column:
+    """Whether a raw staff row has an id, a role and at least one name."""
+    return (
+        F.col("shipment_id").isNotNull()
+        & F.col("role").isNotNull()
+        & (F.col("first_name").isNotNull() | F.col("last_name").isNotNull())
+    )
+
+
 def cleanse_staff(staff: DataFrame) -> DataFrame:
     """Required fields, age placeholders and vehicle codes on merged text staff rows.
 
@@ -126,11 +135,6 @@ def cleanse_staff(staff: DataFrame) -> DataFrame:
     or ``ten`` becomes ``-1``; vehicle NULL -> ``UNKNOWN``, ``truck`` -> ``LMV``,
     ``bike`` -> ``TwoWheeler``.  Case-sensitive, nothing trimmed.
     """
-    keep = (
-        F.col("shipment_id").isNotNull()
-        & F.col("role").isNotNull()
-        & (F.col("first_name").isNotNull() | F.col("last_name").isNotNull())
-    )
     age = F.when(F.col("age").isNull() | F.col("age").isin("ten", ""), F.lit("-1")).otherwise(F.col("age"))
     vehicle = (
         F.when(F.col("vehicle_type").isNull(), "UNKNOWN")
@@ -138,7 +142,7 @@ def cleanse_staff(staff: DataFrame) -> DataFrame:
         .when(F.col("vehicle_type") == "bike", "TwoWheeler")
         .otherwise(F.col("vehicle_type"))
     )
-    return staff.filter(keep).withColumns({"age": age, "vehicle_type": vehicle})
+    return staff.filter(complete_staff()).withColumns({"age": age, "vehicle_type": vehicle})
 
 
 def standardize_staff(cleansed: DataFrame, load_ts: Column | None = None) -> DataFrame:
@@ -705,14 +709,14 @@ cl AS (SELECT shipment_id, first_name, last_name,
 _INITCAP = """CASE WHEN {c} IS NULL THEN NULL ELSE array_to_string(list_transform(string_split({c}, ' '),
               lambda w: upper(substring(w, 1, 1)) || lower(substring(w, 2))), ' ') END"""
 
-_SILVER_STAFF = _BRONZE_STAFF + f""",
+SILVER_STAFF_CTE = _BRONZE_STAFF + f""",
 st AS (SELECT words_to_number(shipment_id) AS shipment_id, TRY_CAST(words_to_number(age) AS INT) AS age,
               lower(role) AS role, {_INITCAP.format(c='hub_location')} AS hub_location, vehicle_type,
               source, {_INITCAP.format(c='hub_location')} AS origin_hub_city,
               concat_ws(' ', first_name, last_name) AS staff_full_name
        FROM cl)"""
 
-_GEOTAG = f"""
+GEOTAG_CTE = f"""
 geo AS (SELECT DISTINCT {_INITCAP.format(c='city_name')} AS city_name,
                {_INITCAP.format(c='country')} AS masked_hub_location, latitude, longitude FROM cities)"""
 
@@ -724,7 +728,7 @@ BRONZE_STAFF_SQL = f"WITH {_BRONZE_STAFF} SELECT * FROM bs"
 
 STAFF_CLEANSE_SQL = f"WITH {_BRONZE_STAFF} SELECT * FROM cl"
 
-SILVER_GEOTAG_SQL = f"WITH {_GEOTAG} SELECT * FROM geo"
+SILVER_GEOTAG_SQL = f"WITH {GEOTAG_CTE} SELECT * FROM geo"
 
 SOURCE_AUDIT_SQL = """
 WITH f AS (SELECT 'system1' AS feed, shipment_id, age FROM staff_feed1
@@ -790,30 +794,30 @@ SELECT DISTINCT raw_text, words_to_number(raw_text) AS value FROM (
   UNION ALL SELECT shipment_id FROM staff_feed2 UNION ALL SELECT age FROM staff_feed2)
 WHERE raw_text IS NOT NULL"""
 
-SILVER_STAFF_SQL = f"WITH {_SILVER_STAFF} SELECT * FROM st"
+SILVER_STAFF_SQL = f"WITH {SILVER_STAFF_CTE} SELECT * FROM st"
 
-BONUS_PROJECTION_SQL = f"""WITH {_SILVER_STAFF}
+BONUS_PROJECTION_SQL = f"""WITH {SILVER_STAFF_CTE}
 SELECT shipment_id, staff_full_name, role, age, origin_hub_city,
        CASE WHEN role = 'driver' AND age > 50 THEN 0.15 WHEN role = 'driver' AND age < 30 THEN 0.05
             ELSE 0.00 END::DECIMAL(10,2) AS projected_bonus,
        {_MASK.format(c='staff_full_name')} AS masked_full_name
 FROM st"""
 
-SENIOR_STAFF_SQL = f"""WITH {_SILVER_STAFF}
+SENIOR_STAFF_SQL = f"""WITH {SILVER_STAFF_CTE}
 SELECT shipment_id, staff_full_name, {_MASK.format(c='staff_full_name')} AS masked_full_name, age,
        origin_hub_city FROM st WHERE age > 50"""
 
-STAFF_PER_HUB_SQL = f"WITH {_SILVER_STAFF} SELECT hub_location, count(*) AS staff_count FROM st GROUP BY 1"
+STAFF_PER_HUB_SQL = f"WITH {SILVER_STAFF_CTE} SELECT hub_location, count(*) AS staff_count FROM st GROUP BY 1"
 
-IDLE_STAFF_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE}
+IDLE_STAFF_SQL = f"""WITH {SILVER_STAFF_CTE}, {SILVER_SHIPMENTS_CTE}
 SELECT shipment_id, staff_full_name, role, hub_location, source FROM st
 WHERE NOT EXISTS (SELECT 1 FROM ss WHERE ss.shipment_id = st.shipment_id)"""
 
-ORPHAN_SHIPMENTS_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE}
+ORPHAN_SHIPMENTS_SQL = f"""WITH {SILVER_STAFF_CTE}, {SILVER_SHIPMENTS_CTE}
 SELECT shipment_id, order_id, shipment_status, shipment_cost FROM ss
 WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.shipment_id = ss.shipment_id)"""
 
-RECONCILE_AUDIT_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE}
+RECONCILE_AUDIT_SQL = f"""WITH {SILVER_STAFF_CTE}, {SILVER_SHIPMENTS_CTE}
 SELECT st.shipment_id AS staff_shipment_id, st.staff_full_name, ss.shipment_id, ss.shipment_status,
        ss.shipment_cost,
        CASE WHEN st.src AND ss.src THEN 'assigned' WHEN st.src THEN 'idle_staff'
@@ -821,12 +825,12 @@ SELECT st.shipment_id AS staff_shipment_id, st.staff_full_name, ss.shipment_id,
 FROM (SELECT *, true AS src FROM st) st FULL OUTER JOIN (SELECT *, true AS src FROM ss) ss
   ON st.shipment_id = ss.shipment_id"""
 
-GEO_LOOKUP_SQL = f"""WITH {_SILVER_STAFF}, {_GEOTAG}
+GEO_LOOKUP_SQL = f"""WITH {SILVER_STAFF_CTE}, {GEOTAG_CTE}
 SELECT st.shipment_id, st.staff_full_name, st.role, st.age, st.hub_location, st.origin_hub_city,
        st.vehicle_type, geo.latitude, geo.longitude
 FROM st JOIN geo ON st.hub_location = geo.city_name"""
 
-_GOLD_CORE = f"""{_SILVER_STAFF}, {_GEOTAG}, {SILVER_SHIPMENTS_CTE},
+_GOLD_CORE = f"""{SILVER_STAFF_CTE}, {GEOTAG_CTE}, {SILVER_SHIPMENTS_CTE},
 gl AS (SELECT st.*, geo.latitude, geo.longitude FROM st JOIN geo ON st.hub_location = geo.city_name),
 core AS (SELECT ss.shipment_id, {_MASK.format(c='gl.staff_full_name')} AS masked_staff_name, gl.role,
                 gl.origin_hub_city, gl.latitude, gl.longitude, ss.shipment_cost, ss.shipment_year,
@@ -846,7 +850,7 @@ COST_CUBE_SQL = f"""WITH {_GOLD_CORE}
 SELECT origin_hub_city, grouping(origin_hub_city) = 1 AS is_total, sum(shipment_cost) AS total_cost
 FROM core GROUP BY ROLLUP (origin_hub_city)"""
 
-IDLE_DAYS_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE},
+IDLE_DAYS_SQL = f"""WITH {SILVER_STAFF_CTE}, {SILVER_SHIPMENTS_CTE},
 p AS (SELECT DISTINCT st.staff_full_name, ss.shipment_id, ss.shipment_date
       FROM st JOIN ss ON st.shipment_id = ss.shipment_id
       WHERE st.role = 'driver' AND st.staff_full_name IS NOT NULL AND ss.shipment_date IS NOT NULL)
@@ -855,7 +859,7 @@ SELECT staff_full_name, shipment_id, shipment_date,
        date_diff('day', lag(shipment_date) OVER w, shipment_date)::INT AS days_since_prev
 FROM p WINDOW w AS (PARTITION BY staff_full_name ORDER BY shipment_date, shipment_id)"""
 
-GEOTAG_EXPECTATIONS_SQL = f"""WITH {_GEOTAG}
+GEOTAG_EXPECTATIONS_SQL = f"""WITH {GEOTAG_CTE}
 SELECT 'valid_latitude' AS expectation, count(*) AS rows_checked,
        count(*) FILTER (WHERE NOT coalesce(latitude > -90 AND latitude < 90, false)) AS violations FROM geo"""
 
@@ -879,17 +883,17 @@ SELECT shipment_id, order_id, source_city, destination_city, shipment_status, ca
          row_number() OVER (PARTITION BY order_id ORDER BY shipment_id DESC) AS r
   FROM shipments) WHERE r = 1"""
 
-WIDE_HISTORY_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE}
+WIDE_HISTORY_SQL = f"""WITH {SILVER_STAFF_CTE}, {SILVER_SHIPMENTS_CTE}
 SELECT ss.*, st.staff_full_name, st.role, st.age, st.hub_location, st.vehicle_type AS staff_vehicle_type,
        st.source, v.vehicle_class, v.capacity_kg, v.fuel_type, ss.shipment_weight_kg / nullif(v.capacity_kg, 0) AS load_share
 FROM ss LEFT JOIN st ON ss.shipment_id = st.shipment_id LEFT JOIN vehicles v ON ss.vehicle_type = v.vehicle_type"""
 
-PEER_COUNTS_SQL = f"""WITH {_SILVER_STAFF}
+PEER_COUNTS_SQL = f"""WITH {SILVER_STAFF_CTE}
 SELECT hub_location, count(DISTINCT shipment_id) AS staff,
        (count(DISTINCT shipment_id) * (count(DISTINCT shipment_id) - 1) / 2)::BIGINT AS peer_pairs
 FROM st WHERE hub_location IS NOT NULL AND shipment_id IS NOT NULL GROUP BY 1"""
 
-CANDIDATE_COUNTS_SQL = f"""WITH {_SILVER_STAFF}, {SILVER_SHIPMENTS_CTE},
+CANDIDATE_COUNTS_SQL = f"""WITH {SILVER_STAFF_CTE}, {SILVER_SHIPMENTS_CTE},
 d AS (SELECT DISTINCT shipment_id, staff_full_name, hub_location FROM st
       WHERE role = 'driver' AND shipment_id IS NOT NULL),
 p AS (SELECT DISTINCT shipment_id FROM ss WHERE shipment_status = 'PENDING')
