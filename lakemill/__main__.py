@@ -15,6 +15,8 @@ import inspect
 from pyspark.sql import SparkSession
 
 from lakemill.plans import (
+    assignment,
+    cardholders,
     customers,
     employees,
     fleet,
@@ -23,14 +25,16 @@ from lakemill.plans import (
     retail,
     reviews,
     roster,
+    row_trace,
     sql_reports,
     storage,
     transactions,
 )
+from lakemill.streaming import billing
 from lakemill.streaming import tables as streams
 
-MODULES = [retail, transactions, employees, customers, logistics, fleet, roster, reviews, quality, storage,
-           sql_reports, streams]
+MODULES = [retail, transactions, cardholders, employees, customers, logistics, fleet, assignment, row_trace, roster,
+           reviews, quality, storage, sql_reports, streams, billing]
 
 
 def jobs() -> dict:
