@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakemill.config import run_dir
 from lakemill.plans.transactions import TXN_DATE_SQL, card_txns, with_txn_date
+from lakemill.sources.files import write_parquet
+
+
+TASK_SCORES = 1_000_000  # scores that one task works out, at most about
 
 
 def unusual_spend(txns: DataFrame, days: int = 90, least: int = 5, deviations: float = 3.0) -> DataFrame:
@@ -49,17 +54,26 @@ def recommendations(txns: DataFrame, top: int = 3) -> DataFrame:
     Customers who bought the same products get the same advice, so all work is done once per
     distinct set of products.  Pairs of products are counted before they are shuffled; what
     leaves a task grows with the catalogue, not with the customers.
+
+    The sets and the similarities are stored first.  Spark then knows the size of the similarities
+    and sends them to the sets where they are few, so that a set is scored in the task that holds it.
+    Tasks are as many as the scores need, which take far more room than the sets.
     """
+    root = run_dir(txns.sparkSession, "recommendations")
     customers = txns.where("custid IS NOT NULL AND prod IS NOT NULL").groupBy("custid").agg(
         F.array_sort(F.collect_set("prod")).alias("bought"))
-    baskets = customers.groupBy("bought").agg(F.count(F.lit(1)).alias("buyers"))
+    customers = write_parquet(customers, f"{root}/customers")
+    baskets = write_parquet(customers.groupBy("bought").agg(F.count(F.lit(1)).alias("buyers")), f"{root}/baskets")
     pairs = baskets.select("buyers", "bought", F.explode("bought").alias("one")).select(
         "buyers", "one", F.explode("bought").alias("other")).groupBy("one", "other").agg(F.sum("buyers").alias("both"))
+    pairs = write_parquet(pairs, f"{root}/pairs")
     single = pairs.where("one = other")
     alike = pairs.where("one <> other").join(single.select("one", F.col("both").alias("n_one")), "one").join(
         single.select("other", F.col("both").alias("n_other")), "other").select(
         "one", "other", (F.col("both") / F.sqrt(F.col("n_one").cast("double") * F.col("n_other"))).alias("likeness"))
-    scores = baskets.select("bought", F.explode("bought").alias("one")).join(alike, "one").where(
+    alike = write_parquet(alike, f"{root}/alike")
+    parts = 1 + baskets.count() * single.count() // TASK_SCORES
+    scores = baskets.select("bought").repartition(parts, "bought").select("bought", F.explode("bought").alias("one")).join(alike, "one").where(
         ~F.array_contains("bought", F.col("other"))).groupBy("bought", F.col("other").alias("prod")).agg(
         F.round(F.sum("likeness"), 6).alias("score")).where("score > 0")
     rank = F.row_number().over(Window.partitionBy("bought").orderBy(F.desc("score"), "prod"))

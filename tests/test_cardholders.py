@@ -50,3 +50,11 @@ def test_recommendations_by_hand(spark):
     found = {(r.custid, r["rank"]): (r["prod"], r.score) for r in c.recommendations(spark.createDataFrame(bought, "custid bigint, prod string")).collect()}
     assert found == {(1, 1): ("jam", round(1 / 3 ** 0.5 + 1 / 2 ** 0.5, 6)),
                      (3, 1): ("butter", round(2 / 6 ** 0.5, 6)), (3, 2): ("jam", round(1 / 3 ** 0.5, 6))}
+
+
+def test_sets_are_scored_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(c, "TASK_SCORES", 50)
+    found = c.txn_product_recommendations(spark, SMALL)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(one" not in plan and "hashpartitioning(prod" not in plan and "hashpartitioning(bought" in plan
+    assert_same_rows(found, c.PRODUCT_RECOMMENDATIONS_SQL, SMALL)
