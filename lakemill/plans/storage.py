@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.config import run_dir
-from lakemill.operators.layout import cluster, compact, file_count, file_report, zorder
+from lakemill.operators.layout import cluster, compact, file_count, file_report, sorted_file_count, zorder
 from lakemill.sources.files import CSV_NULL, RECORD_END, read_csv_exact, read_file, write_csv_exact, write_file
 from lakemill.sources.tables import SCHEMAS, read_table
 
@@ -131,7 +131,7 @@ def cluster_layout(spark: SparkSession, data_dir: str, target_bytes: int = 256 <
     """
     path = f"{out_root or run_dir(spark, 'cluster')}/card_txns"
     txns = read_table(spark, data_dir, "card_txns")
-    cluster(txns, ["state", "city", "txnid"], file_count(txns, target_bytes), path)
+    cluster(txns, ["state", "city", "txnid"], sorted_file_count(txns, target_bytes), path)
     return spark.read.parquet(path)
 
 
