@@ -120,7 +120,7 @@ def zorder_layout(spark: SparkSession, data_dir: str, target_bytes: int = 256 <<
     """Rewrite transactions along a Z-curve over (custid, cat) into files near ``target_bytes``."""
     path = f"{out_root or run_dir(spark, 'zorder')}/card_txns"
     txns = read_table(spark, data_dir, "card_txns")
-    zorder(txns, ["custid", "cat"], file_count(txns, target_bytes), path, spread_by="txnid")
+    zorder(txns, ["custid", "cat"], sorted_file_count(txns, target_bytes), path, spread_by="txnid")
     return spark.read.parquet(path)
 
 
