@@ -28,6 +28,9 @@ ROUNDTRIP_OPTIONS = {
 }
 
 
+FILE_ROWS = 200_000  # rows of an exported file: one task reads an XML file whole
+
+
 def multiset_fingerprint(df: DataFrame) -> DataFrame:
     """One row: the row count and order-insensitive sums of two independent row hashes.
 
@@ -57,7 +60,7 @@ def format_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None =
     results = []
     for fmt, (wopts, ropts) in ROUNDTRIP_OPTIONS.items():
         path = f"{root}/{fmt}"
-        write_file(ships, fmt, path, mode="error", **wopts)
+        write_file(ships, fmt, path, mode="error", maxRecordsPerFile=FILE_ROWS, **wopts)
         back = read_file(spark, fmt, path, schema=SCHEMAS["shipments"], **ropts)
         results.append((fmt, written, back.count(), same_multiset(ships, back)))
     return spark.createDataFrame(results, "format string, rows_written bigint, rows_read bigint, same_rows boolean")
