@@ -19,6 +19,7 @@ from lakemill.sources.tables import read_table
 from lakemill.streaming.files import drain
 
 ORDER_SCHEMA = "order_id string, first_id bigint, newest struct<shipment_id:bigint,source_city:string,month:date,cost:decimal(20,2)>"
+BLOCK_BYTES = 8 << 20  # row groups of a landed file, which tasks share
 MAX_PARTS = 16  # parts of a stored table before the next batch merges them into one
 
 
@@ -62,14 +63,20 @@ def bill_shipments(shipments: DataFrame, orders: TableVersions, bills: TableVers
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         step, spark = f"batch {batch_id}", batch.sparkSession
-        new = known_orders(batch)
-        if step not in {e.operation for e in bills.entries}:
-            ids = new.select(F.col("order_id").alias("id"))
-            stored = orders.read() if orders.entries else spark.createDataFrame([], ORDER_SCHEMA)
-            old = merge_orders(stored.join(ids, F.col("order_id").eqNullSafe(F.col("id")), "left_semi"))
-            _store(bills, merge_bills(_bills(old, -1).unionByName(_bills(merge_orders(old.unionByName(new)), 1))), merge_bills, step)
-        if step not in {e.operation for e in orders.entries}:
-            _store(orders, new, merge_orders, step)
+        new = known_orders(batch).persist()
+        try:
+            if step not in {e.operation for e in bills.entries}:
+                ids = new.select(F.col("order_id").alias("id"))
+                stored = orders.read() if orders.entries else spark.createDataFrame([], ORDER_SCHEMA)
+                old = merge_orders(stored.join(ids, F.col("order_id").eqNullSafe(F.col("id")), "left_semi")).persist()
+                try:
+                    _store(bills, merge_bills(_bills(old, -1).unionByName(_bills(merge_orders(old.unionByName(new)), 1))), merge_bills, step)
+                finally:
+                    old.unpersist()
+            if step not in {e.operation for e in orders.entries}:
+                _store(orders, new, merge_orders, step)
+        finally:
+            new.unpersist()
 
     drain(shipments.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -87,7 +94,7 @@ def logistics_stream_billing(spark: SparkSession, data_dir: str, out_root: str |
     """
     root = out_root or run_dir(spark, "billing")
     landed = read_table(spark, data_dir, "shipments")
-    landed.repartitionByRange(arrivals, "shipment_id").write.parquet(f"{root}/landed")
+    landed.repartitionByRange(arrivals, "shipment_id").write.option("parquet.block.size", BLOCK_BYTES).parquet(f"{root}/landed")
     source = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landed")
     bills = TableVersions(spark, f"{root}/bills")
     for _ in range(2):

@@ -60,3 +60,19 @@ def test_right_after_each_batch_and_after_a_failure(spark, tmp_path, monkeypatch
         bill(spark, tmp_path)
     monkeypatch.setattr(b, "_store", store)
     assert bill(spark, tmp_path) == EXPECTED
+
+
+def test_a_batch_is_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for r in rows:
+            reads.add(r.num_rows)
+            yield r
+
+    land(spark, tmp_path, ROWS)
+    source = spark.readStream.schema(SILVER).parquet(f"{tmp_path}/in").mapInArrow(count, SILVER)
+    bills = TableVersions(spark, f"{tmp_path}/bills")
+    b.bill_shipments(source, TableVersions(spark, f"{tmp_path}/orders"), bills, f"{tmp_path}/checkpoint")
+    assert {tuple(r) for r in b.billing(bills).collect()} == EXPECTED
+    assert reads.value == len(ROWS)
