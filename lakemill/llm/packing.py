@@ -198,16 +198,14 @@ def pack_in_order(docs: DataFrame, vocabulary: str, length: int = 2048, pieces_p
     except AnalysisException:
         return pack_in_order(stored(docs, "packing"), vocabulary, length, pieces_per_group)
     # One entry per file, as in the listing of files that planning the scan needs anyway.
-    before, starts = 0, {}
+    before, starts = 0, []
     for f in files.orderBy("path").collect():
-        starts[f.path], before = before, before + f.last + 1
-    shared = docs.sparkSession.sparkContext.broadcast(starts)
-
-    @F.pandas_udf("long")
-    def start(paths: pd.Series) -> pd.Series:
-        return paths.map(shared.value).astype("int64")
-
-    numbered = docs.select((start(path) + F.col("_metadata.row_index")).alias("row"), "doc_id", "text")
+        starts.append((f.path, before))
+        before += f.last + 1
+    first = docs.sparkSession.createDataFrame(starts, "path string, first long")
+    # Joined by Spark itself: a function in Python would give each task a second Python process.
+    placed = docs.select(path.alias("path"), F.col("_metadata.row_index").alias("at"), "doc_id", "text").join(F.broadcast(first), "path")
+    numbered = placed.select((F.col("first") + F.col("at")).alias("row"), "doc_id", "text")
     return _packed(token_pieces(numbered, vocabulary, length, in_order(pieces_per_group)), length, 22)
 
 

@@ -26,7 +26,7 @@ from lakemill.sources.tables import read_table
 SEED = 42
 PIECE = 1 << 18  # shingles hashed at a time, so that a very long text needs little memory
 GROUP = 1 << 15  # fingerprints a task gets for one prefix
-LISTED = 1 << 22  # values listed at a time
+LISTED = 1 << 20  # values listed at a time, for each of which a task takes about 50 bytes
 
 
 def fingerprint(text: str | None, words: int) -> int:

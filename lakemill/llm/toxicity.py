@@ -34,7 +34,7 @@ def features(text: str | None) -> np.ndarray:
 def train(texts, labels, epochs: int = 3, alpha: float = 1.0, beta: float = 1.0, l1: float = 4.0,
           l2: float = 0.0, seed: int = 7) -> np.ndarray:
     """Weights by feature index, the intercept last.  Rows without a label are passed over."""
-    rows = [(np.append(np.unique(features(t)), 1 << BITS), float(y)) for t, y in zip(texts, labels) if y == y and y is not None]
+    rows = [(np.append(np.unique(features(t)), 1 << BITS).astype(np.int32), float(y)) for t, y in zip(texts, labels) if y == y and y is not None]
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
     def weights(i):
@@ -44,7 +44,7 @@ def train(texts, labels, epochs: int = 3, alpha: float = 1.0, beta: float = 1.0,
     order = np.random.default_rng(seed)
     for _ in range(epochs):
         for k in order.permutation(len(rows)):
-            i, y = rows[k]
+            i, y = rows[k][0].astype(np.int64), rows[k][1]
             w = weights(i)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - y
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / alpha * w

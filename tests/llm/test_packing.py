@@ -85,3 +85,10 @@ def test_stored_order_is_kept(spark, tmp_path):
         rank = {s: i / len(sequences) for i, s in enumerate(sequences)}
         assert max(abs(rank[x.sequence_id] - x.doc_id / 2000) for x in found) < 0.1
         assert len({(x.sequence_id, x.offset) for x in found}) == len(found)
+
+
+def test_stored_rows_are_numbered_without_a_second_python_process(spark, tmp_path):
+    spark.range(20).selectExpr("id doc_id", "'some words' text").write.parquet(str(tmp_path / "docs"))
+    packed = pack_in_order(spark.read.parquet(str(tmp_path / "docs")), read_vocabulary())
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "ArrowEvalPython" not in plan
