@@ -33,7 +33,7 @@ def file_count(df: DataFrame, target_bytes: int) -> int:
     return max(1, math.ceil(table_bytes(df) / target_bytes))
 
 
-def sorted_file_count(df: DataFrame, target_bytes: int, file_rows: int = 4_000_000) -> int:
+def sorted_file_count(df: DataFrame, target_bytes: int, file_rows: int = 1_000_000) -> int:
     """Files of about ``target_bytes``, or more of them where such a file would hold over ``file_rows`` rows.
 
     One task sorts the rows of a file in memory, where well-compressed rows take many times their stored size.
