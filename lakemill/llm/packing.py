@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ from lakemill.sources.tables import read_table
 
 END = 1  # the id that closes a document
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 20  # a worker takes about 200 bytes for each
+SLICE = 1000  # documents whose ids a task holds at a time
 # Words that the tokenizer only lower-cases and splits before the punctuation.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
@@ -51,7 +53,8 @@ def by_words(vocabulary: str) -> bool:
 class WordIds(dict):
     """Token ids by word, as little-endian 32-bit integers; a word is tokenized when first met."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, most: int = CACHED_WORDS):
+        self.most = most
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.letters = byte_letters()
         self.by_words = by_words(vocabulary)
@@ -66,7 +69,7 @@ class WordIds(dict):
             return found
         else:
             ids = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(self.letters))]
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.most:
             self.clear()
         self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
@@ -81,21 +84,21 @@ class WordIds(dict):
 _word_ids: dict[int, WordIds] = {}  # kept by a worker from one task to the next
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, length: int, deal) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, length: int, deal, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Each document's ids and its end id, in pieces of at most ``length``: ``group, row, doc_id, start, doc_tokens, ids``.
 
     ``docs`` has ``row, doc_id, text``.  ``deal`` takes the rows and piece counts of some documents
-    in turn, and gives the group of each piece.
+    in turn, and gives the group of each piece.  A worker keeps the ids of at most ``cached_words`` words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    key = hash(vocabulary)
+    key = hash((vocabulary, cached_words))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if key not in _word_ids:
             _word_ids.clear()
-            _word_ids[key] = WordIds(shared.value)
+            _word_ids[key] = WordIds(shared.value, cached_words)
         word_ids, groups = _word_ids[key], deal()
-        for rows in batches:
+        for rows in (batch.iloc[i : i + SLICE] for batch in batches for i in range(0, len(batch), SLICE)):
             out = []
             for row, doc, text in zip(rows["row"], rows["doc_id"], rows["text"]):
                 ids = np.append(word_ids.of(text), np.uint32(END)).astype("<u4")
@@ -198,15 +201,14 @@ def pack_in_order(docs: DataFrame, vocabulary: str, length: int = 2048, pieces_p
     except AnalysisException:
         return pack_in_order(stored(docs, "packing"), vocabulary, length, pieces_per_group)
     # One entry per file, as in the listing of files that planning the scan needs anyway.
-    before, starts = 0, []
-    for f in files.orderBy("path").collect():
-        starts.append((f.path, before))
-        before += f.last + 1
-    first = docs.sparkSession.createDataFrame(starts, "path string, first long")
-    # Joined by Spark itself: a function in Python would give each task a second Python process.
+    listed = files.orderBy("path").collect()
+    starts = np.cumsum([0] + [f.last + 1 for f in listed], dtype=np.int64)[:-1]
+    # An Arrow table, joined by Spark itself: a list or a function in Python would give executors more Python processes.
+    first = docs.sparkSession.createDataFrame(pa.table({"path": pa.array([f.path for f in listed], pa.string()), "first": starts}))
     placed = docs.select(path.alias("path"), F.col("_metadata.row_index").alias("at"), "doc_id", "text").join(F.broadcast(first), "path")
     numbered = placed.select((F.col("first") + F.col("at")).alias("row"), "doc_id", "text")
-    return _packed(token_pieces(numbered, vocabulary, length, in_order(pieces_per_group)), length, 22)
+    # The workers of the steps that made this order may still hold memory, so fewer words are kept, which takes more time.
+    return _packed(token_pieces(numbered, vocabulary, length, in_order(pieces_per_group), CACHED_WORDS // 4), length, 22)
 
 
 def read_vocabulary(folder: str | None = None) -> str:

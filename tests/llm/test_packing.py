@@ -92,3 +92,12 @@ def test_stored_rows_are_numbered_without_a_second_python_process(spark, tmp_pat
     packed = pack_in_order(spark.read.parquet(str(tmp_path / "docs")), read_vocabulary())
     plan = packed._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan and "ArrowEvalPython" not in plan
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan  # a list of Python rows would be an RDD of Python's own
+
+
+def test_a_worker_keeps_a_bounded_number_of_words():
+    ids = WordIds(read_vocabulary(), 1 << 18)
+    first = ids.of("w0 w1").tolist()
+    ids.of(" ".join(f"w{i}" for i in range(300_000)))
+    assert len(ids) <= 1 << 18
+    assert ids.of("w0 w1").tolist() == first
